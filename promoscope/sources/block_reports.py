@@ -48,19 +48,37 @@ def _loaded_at(loaded_at) -> Column:
     return F.lit(loaded_at).cast("timestamp")
 
 
+# CSV options for parsing one line: RFC 4180 doubled quotes, and a small
+# parser buffer (the parser's default allocates megabytes for every line).
+LINE_CSV_OPTIONS = {"escape": '"', "inputBufferSize": "4096"}
+
+
 def parse_csv_fields(line: Column, semicolon: Column, ddl: str = FIELDS_DDL) -> Column:
     """Split a line as CSV with double-quote quoting on ``,`` or ``;``."""
-    comma = F.from_csv(line, ddl, {"escape": '"'})
-    semi = F.from_csv(line, ddl, {"escape": '"', "sep": ";"})
+    comma = F.from_csv(line, ddl, LINE_CSV_OPTIONS)
+    semi = F.from_csv(line, ddl, {**LINE_CSV_OPTIONS, "sep": ";"})
     return F.when(semicolon, semi).otherwise(comma)
 
 
+def parse_once(df: DataFrame, parsed: Column, keep: list[str]) -> DataFrame:
+    """Expand a parsed struct into columns, evaluating the parser once per row.
+
+    The struct is produced inside a one-row generator, so the optimizer cannot
+    push later filters below it and copy the parser into every field reference.
+    """
+    return df.select(*keep, F.inline(F.array(parsed)))
+
+
 def fill_block_dates(lines: DataFrame, specs: Mapping[str, BlockReportSpec] = BLOCK_REPORTS,
                      lines_per_split: int = DEFAULT_LINES_PER_SPLIT) -> DataFrame:
     """Add ``code``, ``week_date`` and ``semicolon`` to every line of the reports."""
     code = path_segment(F.col("source_file"), 2)
-    marker = _by_code(F.col("code"), specs, lambda s: F.try_to_date(
-        F.regexp_extract("line", s.marker_regex, 1), s.marker_date_format))
+    def marker_date(spec: BlockReportSpec) -> Column:
+        # Parse only marker lines: a failed date parse is costly per row.
+        text = F.regexp_extract("line", spec.marker_regex, 1)
+        return F.when(text != "", F.try_to_date(text, spec.marker_date_format))
+
+    marker = _by_code(F.col("code"), specs, marker_date)
     df = (lines
           .withColumn("code", code)
           .filter(F.col("code").isin(list(specs)))
@@ -68,8 +86,8 @@ def fill_block_dates(lines: DataFrame, specs: Mapping[str, BlockReportSpec] = BL
           .withColumn("marker_date", marker))
 
     splits = df.groupBy("source_file", "split").agg(
-        F.max(F.when(F.col("marker_date").isNotNull(),
-                     F.struct("line_no", "marker_date")))["marker_date"].alias("last_date"),
+        F.max_by("marker_date", F.when(F.col("marker_date").isNotNull(), F.col("line_no")))
+        .alias("last_date"),
         F.max(F.col("line").startswith("Geography;").cast("int")).alias("semi"))
     earlier = (Window.partitionBy("source_file").orderBy("split")
                .rowsBetween(Window.unboundedPreceding, -1))
@@ -97,17 +115,17 @@ def parse_block_reports(lines: DataFrame, loaded_at=None,
     loader does.  Text stays exactly as exported.
     """
     dated = fill_block_dates(lines, specs, lines_per_split)
-    f = parse_csv_fields(F.col("line"), F.col("semicolon"))
-    df = dated.withColumn("f", f)
+    df = parse_once(dated, parse_csv_fields(F.col("line"), F.col("semicolon")),
+                    ["source_file", "line_no", "code", "week_date", "file_modified"])
 
     def present(name: str) -> Column:
-        value = F.col("f")[name]
+        value = F.col(name)
         return value.isNotNull() & (value != "")
 
-    geography = F.col("f.geography")
+    geography = F.col("geography")
     labels = _by_code(F.col("code"), specs, lambda s: starts_with_any(geography, s.label_prefixes))
     zero_rows = _by_code(F.col("code"), specs, lambda s: F.lit(s.drop_zero_rows))
-    is_zero = F.coalesce((F.col("f.dollar_sales") == "0") & (F.col("f.unit_sales") == "0"),
+    is_zero = F.coalesce((F.col("dollar_sales") == "0") & (F.col("unit_sales") == "0"),
                          F.lit(False))
     keep = (present("geography") & present("product") & present("upc")
             & (geography != "Geography") & ~labels & ~(zero_rows & is_zero))
@@ -119,10 +137,8 @@ def parse_block_reports(lines: DataFrame, loaded_at=None,
     store_key = _by_code(F.col("code"), specs, lambda s: F.col(
         "store_id" if s.store_from_geography else "geography"))
     return (df.filter(keep)
-            .select(group.alias("retail_group"), "source_file", "line_no",
-                    geography.alias("geography"), F.col("f.product").alias("product"),
-                    F.col("f.upc").alias("upc"), F.col("f.dollar_sales").alias("dollar_sales"),
-                    F.col("f.unit_sales").alias("unit_sales"), "week_date",
+            .select(group.alias("retail_group"), "source_file", "line_no", "geography",
+                    "product", "upc", "dollar_sales", "unit_sales", "week_date",
                     store_id.alias("store_id"), "code", "file_modified")
             .withColumn("unique_id", pipe_key(
                 F.col("code"), F.col("upc"), store_key,

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promoscope.functions.text import path_segment
+from promoscope.sources.block_reports import LINE_CSV_OPTIONS, parse_once
 from promoscope.specs import STORE_LISTS, StoreListSpec
 
 # Store lists are parsed against a fixed-width all-string row; wider lines
@@ -23,9 +24,10 @@ MAX_COLUMNS = 64
 _WIDE_DDL = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
 
 
-def _fields(line: Column) -> Column:
-    row = F.from_csv(line, _WIDE_DDL, {"escape": '"'})
-    return F.array(*[row[f"c{i}"] for i in range(MAX_COLUMNS)])
+def _with_fields(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Parse ``line`` once into an array column ``fields`` of MAX_COLUMNS texts."""
+    wide = parse_once(df, F.from_csv(F.col("line"), _WIDE_DDL, LINE_CSV_OPTIONS), keep)
+    return wide.select(*keep, F.array(*[f"c{i}" for i in range(MAX_COLUMNS)]).alias("fields"))
 
 
 def parse_store_lists(lines: DataFrame,
@@ -45,12 +47,11 @@ def parse_store_lists(lines: DataFrame,
           .withColumn("header_line", skip + 1)
           .filter(F.col("line_no") >= F.col("header_line")))
 
-    headers = (df.filter(F.col("line_no") == F.col("header_line"))
-               .select("source_file",
-                       F.transform(_fields(F.col("line")), lambda x: F.trim(x)).alias("names")))
-    data = (df.filter(F.col("line_no") > F.col("header_line"))
-            .select("retailer", "source_file", F.col("line_no").alias("row_no"),
-                    _fields(F.col("line")).alias("fields")))
+    parsed = _with_fields(df, ["retailer", "source_file", "line_no", "header_line"])
+    headers = (parsed.filter(F.col("line_no") == F.col("header_line"))
+               .select("source_file", F.transform("fields", lambda x: F.trim(x)).alias("names")))
+    data = (parsed.filter(F.col("line_no") > F.col("header_line"))
+            .select("retailer", "source_file", F.col("line_no").alias("row_no"), "fields"))
 
     cells = F.filter(
         F.zip_with("names", "fields",
@@ -58,9 +59,9 @@ def parse_store_lists(lines: DataFrame,
         lambda c: c["name"].isNotNull())
     empty_only = F.forall("fields", lambda v: v.isNull() | (v == ""))
     repeats_header = F.forall("cells", lambda c: F.trim(c["value"]).eqNullSafe(c["name"]))
-    return (data.join(headers, "source_file", "inner")
-            .filter(~empty_only)
-            .select("retailer", "source_file", "row_no", cells.alias("cells"))
+    joined = data.join(headers, "source_file", "inner").filter(~empty_only)
+    return (parse_once(joined, F.struct(cells.alias("cells")),
+                       ["retailer", "source_file", "row_no"])
             .filter(~repeats_header))
 
 
