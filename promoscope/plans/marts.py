@@ -38,6 +38,13 @@ class RetailMarts:
         self.loaded_at = loaded_at
         self.warehouse = warehouse
 
+    def using(self, **tables: DataFrame) -> RetailMarts:
+        """Use already built tables (e.g. read back from a warehouse) in place
+        of computing them, for the named layers such as ``sales`` or ``stores``."""
+        for name, df in tables.items():
+            self.__dict__[name] = df
+        return self
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

@@ -62,15 +62,15 @@ class Warehouse:
 
     def publish(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
                 cluster_by: Sequence[str] = (), num_partitions: int | None = None,
-                mode: str = "overwrite") -> None:
+                mode: str = "overwrite", only_present_partitions: bool = False) -> None:
         """Store a table partitioned by ``partition_by`` and sorted by
         ``cluster_by`` inside each partition.
 
         Rows are range-partitioned on the partition and cluster columns, so a
         heavy partition value is split over several tasks by the cluster
         columns and each task writes a few contiguous, sorted files.  With
-        dynamic partition overwrite only the partitions present in ``df`` are
-        replaced.
+        ``only_present_partitions`` only the partitions present in ``df`` are
+        replaced (dynamic partition overwrite); otherwise the table is.
         """
         keys = [*partition_by, *cluster_by]
         out = df
@@ -79,7 +79,8 @@ class Warehouse:
             out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
         writer = out.write.mode(mode)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = writer.partitionBy(*partition_by).option(
+                "partitionOverwriteMode", "dynamic" if only_present_partitions else "static")
         writer.parquet(self.path(name))
         self._remember(df, name)
 
