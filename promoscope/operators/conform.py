@@ -145,11 +145,13 @@ def stores_from_sales(raw_fcl: DataFrame, store: str = "store_number", name: str
     """Derive a store dimension from a retailer's raw sales rows.
 
     One row per store: the trimmed name and upper-cased trimmed province of the
-    store's row with the least (name, province), so a store's fields always
-    come from one row.
+    store's row with the least (name, province), NULLs last, so a store's
+    fields always come from one row.
     """
-    pick = F.min(F.struct(F.trim(F.col(name)).alias("n"),
-                          F.upper(F.trim(F.col(province))).alias("p")))
+    n = F.trim(F.col(name))
+    p = F.upper(F.trim(F.col(province)))
+    pick = F.min(F.struct(n.isNull().alias("n_null"), n.alias("n"),
+                          p.isNull().alias("p_null"), p.alias("p")))
     return (raw_fcl.groupBy(F.col(store).alias("store_id"))
             .agg(pick.alias("s"))
             .select(F.col("s.n").alias("store_name"), "store_id",
