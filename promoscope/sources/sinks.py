@@ -66,17 +66,20 @@ class Warehouse:
         """Store a table partitioned by ``partition_by`` and sorted by
         ``cluster_by`` inside each partition.
 
-        Rows are range-partitioned on the partition and cluster columns, so a
-        heavy partition value is split over several tasks by the cluster
-        columns and each task writes a few contiguous, sorted files.  With
+        Rows are rebalanced on the partition columns: adaptive execution
+        gives each partition value its own tasks, splits a heavy value over
+        several tasks and merges light ones, without a sampling pass over the
+        input.  Each task sorts its rows, so files are clustered.  With
         ``only_present_partitions`` only the partitions present in ``df`` are
         replaced (dynamic partition overwrite); otherwise the table is.
         """
         keys = [*partition_by, *cluster_by]
         out = df
+        if partition_by:
+            hint = [num_partitions, *partition_by] if num_partitions else list(partition_by)
+            out = out.hint("rebalance", *hint)
         if keys:
-            n = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+            out = out.sortWithinPartitions(*keys)
         writer = out.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by).option(
