@@ -149,12 +149,18 @@ def weekly_refresh_replay(spark: SparkSession, data_dir: str,
     marts = RetailMarts(spark, data_dir, warehouse=wh)
     sales = wh.stage(marts.sales, "_sales")
     stores, weeks = marts.stores, wh.stage(marts.retail_weeks, "_retail_weeks")
-    dates = [r["week_end_date"] for r in sales.select("week_end_date")
-             .filter(F.col("week_end_date").isNotNull()).distinct()
-             .orderBy("week_end_date").collect()]
-    for day in dates:
+    # One row per retail group and week: bounded by groups x calendar weeks.
+    group_weeks = [(r["retail_group"], r["week_end_date"]) for r in
+                   sales.filter(F.col("week_end_date").isNotNull())
+                   .select("retail_group", "week_end_date").distinct().collect()]
+    latest: dict[str, dt.date] = {}
+    for day in sorted({d for _, d in group_weeks}):
+        for group, d in group_weeks:
+            if d == day:
+                latest[group] = d
+        cutoffs = {g: d - dt.timedelta(weeks=16) for g, d in latest.items()}
         snapshot = sales.filter(F.col("week_end_date") <= F.lit(day))
-        incremental.refresh_promotions(wh, snapshot, stores, weeks)
+        incremental.refresh_promotions(wh, snapshot, stores, weeks, cutoffs=cutoffs)
     return wh.read("promo", promo_ops.PROMO_COLUMNS)
 
 
