@@ -143,12 +143,14 @@ def weekly_refresh_replay(spark: SparkSession, data_dir: str,
 
     Starting without a promo table, the refresh runs once per distinct sales
     week on the sales up to that week; the final table must equal a full
-    build.  Sales are staged once, and each refresh reads only its weeks.
+    build.  Sales are aggregated to weeks once: a snapshot's weekly aggregate
+    is the full one cut at its last week, so each refresh reads that slice.
     """
     wh = _wh(spark, warehouse, "weekly_refresh_replay")
     marts = RetailMarts(spark, data_dir, warehouse=wh)
     sales = wh.stage(marts.sales, "_sales")
     stores, weeks = marts.stores, wh.stage(marts.retail_weeks, "_retail_weeks")
+    weekly = wh.stage(promo_ops.weekly_aggregate(sales, stores, weeks), "_weekly")
     # One row per retail group and week: bounded by groups x calendar weeks.
     group_weeks = [(r["retail_group"], r["week_end_date"]) for r in
                    sales.filter(F.col("week_end_date").isNotNull())
@@ -160,7 +162,9 @@ def weekly_refresh_replay(spark: SparkSession, data_dir: str,
                 latest[group] = d
         cutoffs = {g: d - dt.timedelta(weeks=16) for g, d in latest.items()}
         snapshot = sales.filter(F.col("week_end_date") <= F.lit(day))
-        incremental.refresh_promotions(wh, snapshot, stores, weeks, cutoffs=cutoffs)
+        incremental.refresh_promotions(
+            wh, snapshot, stores, weeks, cutoffs=cutoffs,
+            weekly=weekly.filter(F.col("week_end_date") <= F.lit(day)), return_table=False)
     return wh.read("promo", promo_ops.PROMO_COLUMNS)
 
 

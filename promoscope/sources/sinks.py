@@ -39,6 +39,13 @@ class Warehouse:
             return False
         return True
 
+    def try_read(self, name: str) -> DataFrame | None:
+        """The table, or None when it does not exist (one listing)."""
+        try:
+            return self.read(name)
+        except AnalysisException:
+            return None
+
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         reader = self.spark.read
         schema = self._schemas.get(name)
