@@ -43,3 +43,159 @@ PROMO_COLUMNS_SQL = """retail_group, banner, upc_no, product, week_end_date, wee
 PROMO_TABLE_SQL = _with(*_SALES, *_STORES, _piece("promo_table", rows_before=13)) + f"""
 SELECT {PROMO_COLUMNS_SQL}
 FROM promo"""
+
+_PROMO = (*_SALES, *_STORES, _piece("promo_table", rows_before=13))
+
+
+def _over_promo(select: str) -> str:
+    return _with(*_PROMO) + "\n" + select
+
+
+def _over_sales(select: str) -> str:
+    return _with(*_SALES) + "\n" + select
+
+
+def _over_sales_stores(select: str) -> str:
+    return _with(*_SALES, *_STORES) + "\n" + select
+
+
+WEEKLY_PRICES_SQL = _over_promo("""
+SELECT retail_group, banner, upc_no, product, week_end_date, week_index, dollar_sales,
+       unit_sales, avg_price
+FROM promo""")
+
+PROMO_OVERVIEW_SQL = _over_promo("""
+SELECT retail_group, banner,
+       sum(dollar_sales::DECIMAL(18, 2))::DOUBLE AS total_sales,
+       coalesce(sum(dollar_sales::DECIMAL(18, 2)) FILTER (WHERE is_promo_week), 0)::DOUBLE AS promo_sales,
+       CASE WHEN sum(dollar_sales::DECIMAL(18, 2)) <> 0
+            THEN coalesce(sum(dollar_sales::DECIMAL(18, 2)) FILTER (WHERE is_promo_week), 0)::DOUBLE
+                 / sum(dollar_sales::DECIMAL(18, 2))::DOUBLE END AS promo_share,
+       coalesce(sum(dollar_sales::DECIMAL(18, 2)) FILTER (WHERE pct_off_bucket = '5-10%'), 0)::DOUBLE AS sales_5_10,
+       coalesce(sum(dollar_sales::DECIMAL(18, 2)) FILTER (WHERE pct_off_bucket = '10-20%'), 0)::DOUBLE AS sales_10_20,
+       coalesce(sum(dollar_sales::DECIMAL(18, 2)) FILTER (WHERE pct_off_bucket = '20%+'), 0)::DOUBLE AS sales_20_plus,
+       coalesce(sum(dollar_sales::DECIMAL(18, 2)) FILTER (WHERE pct_off_bucket = 'Regular'), 0)::DOUBLE AS sales_regular,
+       count(*) AS weeks
+FROM promo GROUP BY retail_group, banner""")
+
+WEEKLY_TREND_SQL = _over_promo("""
+SELECT retail_group, week_end_date,
+       sum(dollar_sales::DECIMAL(18, 2))::DOUBLE AS dollar_sales,
+       CASE WHEN sum(dollar_sales::DECIMAL(18, 2)) <> 0
+            THEN coalesce(sum(dollar_sales::DECIMAL(18, 2)) FILTER (WHERE is_promo_week), 0)::DOUBLE
+                 / sum(dollar_sales::DECIMAL(18, 2))::DOUBLE END AS promo_share,
+       CASE WHEN sum(dollar_sales::DECIMAL(18, 2)) FILTER (WHERE pct_off IS NOT NULL) <> 0
+            THEN sum(pct_off::DECIMAL(18, 4) * dollar_sales::DECIMAL(18, 2)) FILTER (WHERE pct_off IS NOT NULL)::DOUBLE
+                 / sum(dollar_sales::DECIMAL(18, 2)) FILTER (WHERE pct_off IS NOT NULL)::DOUBLE END AS weighted_pct_off
+FROM promo GROUP BY retail_group, week_end_date""")
+
+PIVOT_BUCKET_COUNTS_SQL = _over_promo("""
+SELECT retail_group, week_end_date,
+       count(*) FILTER (WHERE pct_off_bucket = 'Regular') AS n_regular,
+       count(*) FILTER (WHERE pct_off_bucket = '5-10%') AS n_5_10,
+       count(*) FILTER (WHERE pct_off_bucket = '10-20%') AS n_10_20,
+       count(*) FILTER (WHERE pct_off_bucket = '20%+') AS n_20_plus,
+       coalesce(sum(dollar_sales::DECIMAL(18, 2)) FILTER (WHERE pct_off_bucket = '20%+'), 0)::DOUBLE AS dollars_20_plus
+FROM promo GROUP BY retail_group, week_end_date""")
+
+TOP_PROMOTED_PRODUCTS_SQL = _over_promo("""
+SELECT row_number() OVER (ORDER BY promo_weeks DESC, upc_no)::INTEGER AS rank, upc_no, promo_weeks, promo_sales
+FROM (SELECT upc_no, count(*) AS promo_weeks, sum(dollar_sales::DECIMAL(18, 2))::DOUBLE AS promo_sales
+      FROM promo WHERE is_promo_week GROUP BY upc_no)
+ORDER BY promo_weeks DESC, upc_no LIMIT 20""")
+
+PROMO_LIFT_SQL = _over_promo("""
+SELECT retail_group, banner, upc_no,
+       count(*) FILTER (WHERE is_promo_week) AS promo_weeks,
+       count(*) FILTER (WHERE NOT coalesce(is_promo_week, false)) AS other_weeks,
+       CASE WHEN count(*) FILTER (WHERE is_promo_week) > 0
+             AND count(*) FILTER (WHERE NOT coalesce(is_promo_week, false)) > 0
+             AND sum(unit_sales) FILTER (WHERE NOT coalesce(is_promo_week, false)) <> 0
+            THEN (sum(unit_sales) FILTER (WHERE is_promo_week)::DOUBLE / count(*) FILTER (WHERE is_promo_week))
+                 / (sum(unit_sales) FILTER (WHERE NOT coalesce(is_promo_week, false))::DOUBLE
+                    / count(*) FILTER (WHERE NOT coalesce(is_promo_week, false))) - 1 END AS lift
+FROM promo GROUP BY retail_group, banner, upc_no""")
+
+PRICE_COMPARISON_SQL = _over_promo("""
+SELECT retail_group, banner,
+       sum(max_price_14w::DECIMAL(18, 2) * unit_sales)::DOUBLE / sum(unit_sales) AS regular_price,
+       sum(dollar_sales::DECIMAL(18, 2))::DOUBLE / sum(unit_sales) AS promo_price,
+       CASE WHEN sum(max_price_14w::DECIMAL(18, 2) * unit_sales) <> 0
+            THEN 1 - (sum(dollar_sales::DECIMAL(18, 2))::DOUBLE / sum(unit_sales))
+                     / (sum(max_price_14w::DECIMAL(18, 2) * unit_sales)::DOUBLE / sum(unit_sales)) END AS discount,
+       sum(unit_sales) AS promo_units
+FROM promo WHERE is_promo_week AND unit_sales > 0 GROUP BY retail_group, banner""")
+
+PROMO_DEPTH_HISTOGRAM_SQL = _over_promo("""
+SELECT bucket, count(*) AS rows, sum(dollar_sales::DECIMAL(18, 2))::DOUBLE AS dollar_sales
+FROM (SELECT dollar_sales,
+             CASE WHEN round(pct_off * 10000) < 0 THEN 0 WHEN round(pct_off * 10000) >= 5000 THEN 11
+                  ELSE (round(pct_off * 10000)::BIGINT * 10 // 5000 + 1) END::INTEGER AS bucket
+      FROM promo WHERE pct_off IS NOT NULL)
+GROUP BY bucket""")
+
+POINTS_OF_DISTRIBUTION_SQL = _over_sales("""
+SELECT retail_group, week_end_date, count(DISTINCT CASE WHEN unit_sales > 0 THEN pod END) AS pods,
+       count(*) AS rows
+FROM sales GROUP BY retail_group, week_end_date""")
+
+ORPHAN_SALES_SQL = _over_sales_stores("""
+SELECT retail_group, reason, count(*) AS rows, sum(dollar_sales::DECIMAL(18, 2))::DOUBLE AS dollar_sales
+FROM (SELECT retail_group, dollar_sales, 'unknown_store' AS reason FROM sales
+      WHERE unique_store_id IS NULL OR unique_store_id NOT IN (
+            SELECT unique_store_id FROM stores WHERE unique_store_id IS NOT NULL)
+      UNION ALL
+      SELECT retail_group, dollar_sales, 'not_week_end' FROM sales
+      WHERE week_end_date IS NULL OR week_end_date NOT IN (SELECT end_week FROM retail_weeks))
+GROUP BY retail_group, reason""")
+
+COMPOSITE_KEY_VIOLATIONS_SQL = _over_sales("""
+SELECT retail_group, store_id, upc_no, week_end_date, count(*) AS n_records
+FROM sales GROUP BY retail_group, store_id, upc_no, week_end_date HAVING count(*) > 1""")
+
+EXPRESSION_VIOLATIONS_SQL = _over_sales("""
+SELECT store_id, product, upc_no, upc_int, dollar_sales, unit_sales, week_end_date,
+       retail_group, unique_store_id, pod
+FROM sales WHERE NOT (dollar_sales >= 0 AND unit_sales >= 0)""")
+
+RELATIONSHIP_VIOLATIONS_SQL = _over_sales_stores("""
+SELECT unique_store_id, retail_group FROM sales
+WHERE unique_store_id IS NOT NULL
+  AND unique_store_id NOT IN (SELECT unique_store_id FROM stores WHERE unique_store_id IS NOT NULL)""")
+
+SALES_SURROGATE_KEYS_SQL = _over_sales("""
+SELECT retail_group, store_id, upc_no, week_end_date,
+       md5(concat_ws('-', coalesce(retail_group, '_dbt_utils_surrogate_key_null_'),
+                          coalesce(store_id, '_dbt_utils_surrogate_key_null_'),
+                          coalesce(upc_no, '_dbt_utils_surrogate_key_null_'),
+                          coalesce(strftime(week_end_date, '%Y-%m-%d'), '_dbt_utils_surrogate_key_null_'))) AS sales_key,
+       count(*) AS rows
+FROM sales GROUP BY retail_group, store_id, upc_no, week_end_date""")
+
+SEQUENTIAL_VIOLATIONS_SQL = _over_promo("""
+SELECT retail_group, banner, upc_no, week_index, previous_week_index
+FROM (SELECT *, lag(week_index) OVER (PARTITION BY retail_group, banner, upc_no ORDER BY week_index)
+                AS previous_week_index FROM promo)
+WHERE previous_week_index IS NOT NULL AND week_index <> previous_week_index + 1""")
+
+# Query name -> reference statement, for the queries stated here.
+REFERENCE_SQL = {
+    "build_sales_mart": SALES_FACT_SQL,
+    "build_stores_mart": STORES_DIMENSION_SQL,
+    "promo_mart": PROMO_TABLE_SQL,
+    "weekly_prices": WEEKLY_PRICES_SQL,
+    "promo_overview": PROMO_OVERVIEW_SQL,
+    "weekly_trend": WEEKLY_TREND_SQL,
+    "pivot_bucket_counts": PIVOT_BUCKET_COUNTS_SQL,
+    "top_promoted_products": TOP_PROMOTED_PRODUCTS_SQL,
+    "promo_lift": PROMO_LIFT_SQL,
+    "price_comparison": PRICE_COMPARISON_SQL,
+    "promo_depth_histogram": PROMO_DEPTH_HISTOGRAM_SQL,
+    "points_of_distribution": POINTS_OF_DISTRIBUTION_SQL,
+    "orphan_sales": ORPHAN_SALES_SQL,
+    "composite_key_violations": COMPOSITE_KEY_VIOLATIONS_SQL,
+    "expression_violations": EXPRESSION_VIOLATIONS_SQL,
+    "relationship_violations": RELATIONSHIP_VIOLATIONS_SQL,
+    "sales_surrogate_keys": SALES_SURROGATE_KEYS_SQL,
+    "sequential_violations": SEQUENTIAL_VIOLATIONS_SQL,
+}
