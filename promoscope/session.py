@@ -8,7 +8,10 @@ machine-local folder: a session without the setting is a configuration error.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -31,7 +34,32 @@ def build_session(master: str | None = None, app_name: str = "promoscope",
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, as ``--py-files`` would.
+
+    Does nothing where PYTHONPATH already leads workers to it."""
+    home = os.path.dirname(os.path.abspath(__file__))
+    root, name = os.path.split(home)
+    app = spark.sparkContext.applicationId
+    if app in _shipped or root in os.environ.get("PYTHONPATH", "").split(os.pathsep):
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix=f"{name}-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for folder, _, files in os.walk(home):
+            for file in sorted(files):
+                if file.endswith((".py", ".sql")):
+                    path = os.path.join(folder, file)
+                    out.write(path, os.path.relpath(path, root))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)
 
 
 def shared_dir(spark: SparkSession) -> str:
