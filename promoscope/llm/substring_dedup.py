@@ -103,7 +103,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         new = np.ones(len(at), dtype=bool)      # a factor goes on while its source does
         new[1:] = (np.diff(at) != 1) | (np.diff(source) != 0) | (np.diff(row) != 0)
         first = np.flatnonzero(new)
-        last = np.append(first[1:], len(at)) - 1
+        last = np.append(first[1:], len(at))[:len(first)] - 1
         factors: list[list] = [[] for _ in range(table.num_rows)]
         for r, s, e, d in zip(row[first].tolist(), at[first].tolist(), at[last].tolist(), source[first].tolist()):
             factors[r].append({"start": s - int(words.bounds[r]), "length": e - s + window, "source_id": d})
@@ -121,7 +121,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     anchors = exchange.combine_keys(exchange.map_blocks(blocks, ask_anchors, exchange.REQUEST), "sum", "u4", "u1")
     windows = exchange.combine_keys(exchange.map_answers(blocks, anchors, ask_windows, exchange.REQUEST),
                                     "min", "u8", "i8")
-    schema = docs.select(F.lit(0).cast("long").alias("doc_id"), F.lit("").alias("text"),
+    schema = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit("").alias("text"),
                          F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"),
                          F.expr("cast(null as array<struct<start:int,length:int,source_id:long>>)").alias("factors"),
                          *(F.col(f"`{f.name}`") for f in rest)).schema

@@ -89,8 +89,8 @@ def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int
         rest = bad[batch:].mean() - prior * bad[:batch].mean()
         if rest >= 0:
             d = np.concatenate([prior * (s[:batch] - 1) - prior * s[:batch], s[batch:]]) / batch
-        else:                                           # the rest can't be negative: take that step back
-            d = np.concatenate([prior * s[:batch], -s[batch:]]) / batch
+        else:                                           # the rest can't be negative: it counts as zero
+            d = np.concatenate([prior * (s[:batch] - 1), np.zeros(batch)]) / batch
         dh = d[:, None] * v.T * (h > 0)
         grads = [x.T @ dh + decay * w, dh.sum(0), h.T @ d[:, None] + decay * v, np.array([d.sum()])]
         for weight, g, m, q in zip(model.weights, grads, first, second):
