@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from promoscope.session import run_folder
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 BUCKET_KEYS = 1 << 20
 REQUEST = "block long, bucket int, keys binary, vals binary"
 

@@ -102,8 +102,8 @@ def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, 1024):
-            rows = describe(batch.column("text").slice(at, 1024))
+        for at in range(0, batch.num_rows, 512):
+            rows = describe(batch.column("text").slice(at, 512))
             yield pa.RecordBatch.from_pydict({"features": pa.array([r.tobytes() for r in rows], pa.binary())})
 
 
@@ -140,8 +140,8 @@ def score_quality(docs: DataFrame, model: QualityModel | None, keep: bool = Fals
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
                 scores = np.ones(part.num_rows) if model is None else model.score(describe(part.column("text")))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), pa.array(scores, pa.float64())],
                                                  [*columns, "score"])
