@@ -81,9 +81,10 @@ def fingerprint(texts: pd.Series) -> pd.Series:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the parts in which two fingerprints agree, from 0 to 1.
+    """Estimated share of common k-mers in common order, from 0 to 1.
 
-    Parts that are empty in both don't count; fingerprints of two empty texts
+    A part agrees when both of its picks do, so the estimate is the square root
+    of the share of parts that agree.  Parts that are empty in both don't count; fingerprints of two empty texts
     have likeness 1, and null gives null."""
     def part(s: Column, i: Column) -> Column:
         return F.substr(s, i * DIGITS + 1, F.lit(DIGITS))
@@ -94,4 +95,4 @@ def likeness(a: Column, b: Column) -> Column:
         lambda s, i: F.struct(
             (s["same"] + F.when((part(a, i) == part(b, i)) & (part(a, i) != empty), 1).otherwise(0)).alias("same"),
             (s["used"] + F.when((part(a, i) != empty) | (part(b, i) != empty), 1).otherwise(0)).alias("used")))
-    return F.when(a == b, F.lit(1.0)).when(b.isNotNull() & a.isNotNull(), counts["same"] / counts["used"])
+    return F.when(a == b, F.lit(1.0)).when(b.isNotNull() & a.isNotNull(), F.sqrt(counts["same"] / counts["used"]))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from promoscope.llm.language_id import fit_language_model, identify_languages
 from promoscope.llm.order_minhash import fingerprint, likeness
 from promoscope.llm.pieces import encode_texts
+from promoscope.llm.squeezed import expand, squeeze
 from promoscope.llm.text_quality import fit_quality_model, score_quality
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -65,3 +66,7 @@ def test_quality_of_held_out_texts(spark, odd_docs, no_docs):
     kept = score_quality(odd_docs, model, keep=True)
     assert kept.count() == odd_docs.count() and kept.filter(F.col("score").between(0, 1)).count() == kept.count()
     assert fit_quality_model(no_docs, labels) is None and score_quality(no_docs, model).count() == 0
+
+
+def test_squeezed_texts_come_back(odd_docs):
+    assert odd_docs.select("text", squeeze("text").alias("s")).filter(~F.col("text").eqNullSafe(expand("s"))).count() == 0
