@@ -11,9 +11,11 @@ from pyspark.sql.types import StringType
 from promoscope.specs import BANNER_ALIASES, PROVINCE_CODES
 
 
-def path_segment(path: Column, position: int) -> Column:
-    """The ``position``-th (1-based) ``/``-separated segment of a path."""
-    return F.get(F.split(path, "/"), position - 1)
+def holding_folder(path: Column) -> Column:
+    """The name of the folder that holds a file (NULL for a bare file name).
+
+    Delivered files lie in one folder per retailer, whatever leads to it."""
+    return F.try_element_at(F.split(path, "/"), F.lit(-2))
 
 
 def extract_store_id(geography: Column) -> Column:

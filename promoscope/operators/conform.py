@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from promoscope.functions.keys import pipe_key
 from promoscope.functions.money import clean_currency, parse_amount
-from promoscope.functions.text import digits_to_long, normalize_banner, path_segment, province_code
+from promoscope.functions.text import digits_to_long, normalize_banner, holding_folder, province_code
 from promoscope.sources.store_lists import cell
 from promoscope.specs import FCL_BANNER, FLAT_EXPORTS, RETAIL_GROUPS, STORE_LISTS, StoreListSpec
 
@@ -35,7 +35,7 @@ def unify_block_rows(raw_block: DataFrame) -> DataFrame:
     The store is the geography for ccl and pfg and the extracted id for sobeys.
     """
     return raw_block.select(
-        "retail_group", path_segment(F.col("source_file"), 2).alias("code"), "source_file",
+        "retail_group", holding_folder(F.col("source_file")).alias("code"), "source_file",
         "line_no", "file_modified",
         F.coalesce("store_id", F.when(F.col("retail_group") != RETAIL_GROUPS["sobeys"],
                                       F.col("geography"))).alias("store_id"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from promoscope.functions.keys import pipe_key
 from promoscope.functions.money import int_div
-from promoscope.functions.text import extract_store_id, path_segment, starts_with_any
+from promoscope.functions.text import extract_store_id, holding_folder, starts_with_any
 from promoscope.specs import BLOCK_FIELDS, BLOCK_REPORTS, BlockReportSpec
 
 DEFAULT_LINES_PER_SPLIT = 1 << 16
@@ -72,7 +72,7 @@ def parse_once(df: DataFrame, parsed: Column, keep: list[str]) -> DataFrame:
 def fill_block_dates(lines: DataFrame, specs: Mapping[str, BlockReportSpec] = BLOCK_REPORTS,
                      lines_per_split: int = DEFAULT_LINES_PER_SPLIT) -> DataFrame:
     """Add ``code``, ``week_date`` and ``semicolon`` to every line of the reports."""
-    code = path_segment(F.col("source_file"), 2)
+    code = holding_folder(F.col("source_file"))
     def marker_date(spec: BlockReportSpec) -> Column:
         # Parse only marker lines: a failed date parse is costly per row.
         text = F.regexp_extract("line", spec.marker_regex, 1)

@@ -14,20 +14,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promoscope.functions.text import path_segment
+from promoscope.functions.text import holding_folder
 from promoscope.sources.block_reports import LINE_CSV_OPTIONS, parse_once
 from promoscope.specs import STORE_LISTS, StoreListSpec
 
-# Store lists are parsed against a fixed-width all-string row; wider lines
-# keep their first MAX_COLUMNS fields.
-MAX_COLUMNS = 64
-_WIDE_DDL = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
-
-
 def _with_fields(df: DataFrame, keep: list[str]) -> DataFrame:
-    """Parse ``line`` once into an array column ``fields`` of MAX_COLUMNS texts."""
-    wide = parse_once(df, F.from_csv(F.col("line"), _WIDE_DDL, LINE_CSV_OPTIONS), keep)
-    return wide.select(*keep, F.array(*[f"c{i}" for i in range(MAX_COLUMNS)]).alias("fields"))
+    """Parse ``line`` once into an array column ``fields``, as wide as the widest line."""
+    width = df.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
+    ddl = ", ".join(f"c{i} string" for i in range(width))
+    wide = parse_once(df, F.from_csv(F.col("line"), ddl, LINE_CSV_OPTIONS), keep)
+    return wide.select(*keep, F.array(*[f"c{i}" for i in range(width)]).alias("fields"))
 
 
 def parse_store_lists(lines: DataFrame,
@@ -38,7 +34,7 @@ def parse_store_lists(lines: DataFrame,
     fields are NULL.  Lines with only empty fields and repeated header lines
     are dropped; files without a header line are skipped.
     """
-    code = path_segment(F.col("source_file"), 2)
+    code = holding_folder(F.col("source_file"))
     skip = F.lit(0)
     for spec in specs.values():
         skip = F.when(code == spec.code, F.lit(spec.preamble_lines)).otherwise(skip)

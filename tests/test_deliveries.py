@@ -1,0 +1,65 @@
+"""Delivered files: folders of CSV files, wide store lists, late and repeated files."""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import functions as F
+
+from promoscope.sources.block_reports import parse_block_reports
+from promoscope.sources.files import read_lines
+from promoscope.sources.sinks import Warehouse
+from promoscope.sources.store_lists import parse_store_lists, store_list_long
+from promoscope.sources.tables import TABLE_SCHEMAS
+from promoscope.streaming.file_ingest import run_file_streams, streamed_sales
+
+
+def test_csv_folder_parses_to_dated_rows(spark, tmp_path):
+    folder = tmp_path / "exports" / "ccl"
+    folder.mkdir(parents=True)
+    # made-up report of one store and two products
+    (folder / "CCL_POS_20250108_r01.csv").write_text(
+        "Product & Geography Sales Metrics,,,,\nTime:Week Ending 01-08-25,,,,\n"
+        "Geography,Product,UPC ID,Dollar Sales,Unit Sales\n"
+        "000123,Cola 2L,000000000012,10.50,3\n000123,\"Chips, salted\",000000000013,4.00,1\n,,,,\n")
+    rows = parse_block_reports(read_lines(spark, str(tmp_path / "exports")), "2025-01-10 00:00:00").collect()
+    assert sorted((r.product, str(r.week_date)[:10]) for r in rows) == [
+        ("Chips, salted", "2025-01-08"), ("Cola 2L", "2025-01-08")]
+
+
+def test_store_list_of_seventy_columns_keeps_them_all(spark):
+    names = ["Store Number", *(f"Extra {i}" for i in range(69))]
+    lines = [",".join(names), ",".join(str(i) for i in range(70))]
+    table = spark.createDataFrame([("stores/pfg/PFG_Store_List_r01.csv", i + 1, text) for i, text in enumerate(lines)],
+                                  "source_file string, line_no long, line string")
+    assert store_list_long(parse_store_lists(table)).count() == 70
+
+
+def _deliver(spark, landing: str, source_file: str, upcs: list[str], age_days: int) -> None:
+    """Land one export file, modified ``age_days`` before 2026."""
+    rows = [("2025-01-08", u, "Cola 2L", "17", "$5.00", "2", "$0.00", "0", source_file) for u in upcs]
+    df = spark.createDataFrame(rows, ["week_end_date", "upc", "article_upc_description", "site_number", "sales", "units",
+                                      "promo_sales", "promo_units", "source_file"])
+    typed = spark.createDataFrame([], TABLE_SCHEMAS["lcl_export"]).unionByName(df, allowMissingColumns=True)
+    folder = f"{landing}/lcl_export"
+    typed.withColumn("file_modified", F.lit("2025-01-09").cast("timestamp")).coalesce(1).write.mode("append").parquet(folder)
+    newest = max((os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet")), key=os.path.getctime)
+    os.utime(newest, (1767225600 - age_days * 86400,) * 2)
+
+
+def test_stream_takes_late_files_and_counts_repeated_ones_once(spark, tmp_path):
+    landing, checkpoints = str(tmp_path / "landing"), str(tmp_path / "checkpoints")
+    warehouse = Warehouse(spark, str(tmp_path / uuid.uuid4().hex))
+
+    def run() -> list[str]:
+        run_file_streams(spark, landing, warehouse, checkpoints, tables=["lcl_export"], loaded_at="2026-01-01 00:00:00")
+        return sorted(r.upc_no for r in streamed_sales(warehouse).collect())
+
+    _deliver(spark, landing, "exports/lcl/lcl_weekly_20250108_r01.csv", ["000000000001", "000000000002"], 1)
+    assert len(run()) == 2
+    _deliver(spark, landing, "exports/lcl/lcl_weekly_20250101_r01.csv", ["000000000003"], 90)   # late
+    assert len(run()) == 3
+    _deliver(spark, landing, "exports/lcl/lcl_weekly_20250108_r01.csv", ["000000000001", "000000000002"], 0)   # again
+    assert len(run()) == 3
+    assert len(run()) == 3      # a restart with nothing new
