@@ -52,10 +52,15 @@ def weekly_aggregate(sales: DataFrame, stores: DataFrame, retail_weeks: DataFram
     st = stores.select("unique_store_id", "banner", "retail_group")
     joined = s.join(st, "unique_store_id", "inner").join(
         week_index_lookup(retail_weeks), "week_end_date", "inner")
-    agg = joined.groupBy(*SERIES, "week_end_date", "week_index").agg(
+    # Sums per product name first: that is a hash aggregate over all sales rows.
+    # The least name is a string minimum, which sorts, but only the few sums.
+    keys = [*SERIES, "week_end_date", "week_index"]
+    by_name = joined.groupBy(*keys, "product").agg(
+        F.sum("micros").alias("micros"), F.sum("unit_sales").alias("units"))
+    agg = by_name.groupBy(*keys).agg(
         F.min("product").alias("product"),
         F.sum("micros").alias("dollar_micros"),
-        F.sum("unit_sales").alias("unit_sales"))
+        F.sum("units").alias("unit_sales"))
     units = F.col("unit_sales")
     return agg.withColumn(
         "price_cents",
