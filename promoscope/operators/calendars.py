@@ -152,7 +152,9 @@ def add_relative_periods(df: DataFrame, column: str, as_of) -> DataFrame:
 def normalize_timestamps(df: DataFrame, column: str, zone: str) -> DataFrame:
     """Wall-clock time in ``zone`` (zone-less), epoch seconds and nearest day."""
     ts = F.col(column)
-    local = F.from_utc_timestamp(ts, zone).cast("timestamp_ntz")
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
     return df.select(
         "*", local.alias("local_time"), F.unix_seconds(ts).alias("epoch_seconds"),
         F.to_date(local + F.expr("interval 12 hours")).alias("nearest_day"))

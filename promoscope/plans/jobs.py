@@ -17,7 +17,7 @@ from promoscope.functions.keys import surrogate_key
 from promoscope.functions.measures import haversine, url_host, url_parameter, url_path
 from promoscope.functions.money import clean_currency, to_micros
 from promoscope.functions.text import blank_to_null as blank_to_null_op
-from promoscope.functions.text import path_segment, select_except
+from promoscope.functions.text import holding_folder, select_except
 from promoscope.operators import approx, calendars, conform, incremental, quality, reports
 from promoscope.operators import promo as promo_ops
 from promoscope.operators.reshape import top_values, union_tables, unpivot_columns
@@ -29,7 +29,7 @@ from promoscope.specs import PROMO_BUCKETS, PROVINCE_CODE_VALUES
 
 # Reporting date used when a job needs an as-of time and none is given: the
 # Monday after the last retail week of the input tables.
-DEFAULT_AS_OF = "2026-01-05 00:00:00"
+DEFAULT_AS_OF = "2026-01-05 00:00:00+00:00"
 
 PROMO_CLUSTER = ("banner", "upc_no")
 
@@ -73,11 +73,12 @@ def build_product_mart(spark: SparkSession, data_dir: str,
 
 def build_calendar(spark: SparkSession, data_dir: str, start=None, end=None,
                    warehouse: Warehouse | None = None) -> DataFrame:
-    """The daily retail calendar over the retail weeks (or ``start``..``end``)."""
+    """The daily retail calendar; a bound not given is that of the retail weeks."""
     wh = _wh(spark, warehouse, "build_calendar")
     marts = RetailMarts(spark, data_dir)
-    if start is not None and end is not None:
-        days = calendars.days_between(spark, start, end)
+    if start is not None or end is not None:
+        first, last = marts.retail_weeks.agg(F.min("start_week"), F.max("end_week")).first()
+        days = calendars.days_between(spark, start or first, end or last)
         cal = calendars.retail_calendar(days, marts.retail_weeks)
     else:
         cal = marts.calendar
@@ -214,7 +215,7 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
         files = files.unionByName(df)
     kind = F.when(F.col("source_file").startswith("stores/"), F.lit("_stores")).otherwise(
         F.lit("_sales"))
-    sources = files.withColumn("source", F.concat(path_segment(F.col("source_file"), 2), kind))
+    sources = files.withColumn("source", F.concat(holding_folder(F.col("source_file")), kind))
     return quality.source_freshness(sources, "file_modified", as_of, "source").select(
         "source", "latest_loaded_at", "age_hours", "status")
 

@@ -25,7 +25,7 @@ from promoscope.specs import FLAT_EXPORTS
 
 # Load time stamped on raw rows when the caller gives none, so that reruns
 # over the same inputs give identical tables.
-DEFAULT_LOADED_AT = "2026-01-05 00:00:00"
+DEFAULT_LOADED_AT = "2026-01-05 00:00:00+00:00"
 
 
 class RetailMarts:

@@ -85,6 +85,6 @@ def test_fiscal_years_close_on_nearest_saturday(spark):
                     2024: dt.date(2026, 1, 3)}
     periods = calendars.fiscal_periods(fy)
     w53 = periods.filter("fiscal_week_of_year = 53").select("fiscal_period_number").distinct()
-    assert [r[0] for r in w53.collect()] in ([], [12])
+    assert [r[0] for r in w53.collect()] == [12]
     first = periods.filter("fiscal_week_of_year = 5").first()
     assert (first["fiscal_period_number"], first["fiscal_week_of_period"]) == (2, 1)

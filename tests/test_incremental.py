@@ -11,7 +11,7 @@ from promoscope.operators import incremental
 from promoscope.operators import promo as promo_ops
 from promoscope.plans.marts import RetailMarts
 from promoscope.sources.sinks import Warehouse
-from conftest import data_root
+from table_checks import data_root
 
 
 def _diff(a, b) -> tuple[int, int]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from promoscope.operators import conform
 from promoscope.plans import reference_sql as ref
 from promoscope.plans.marts import RetailMarts

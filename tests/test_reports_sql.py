@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from promoscope.plans import jobs
 from promoscope.plans.reference_sql import REFERENCE_SQL
 
