@@ -25,14 +25,12 @@ from promoscope.operators.restatements import latest_per_unique_id, restated_val
 from promoscope.plans.marts import RetailMarts
 from promoscope.sources.catalog import register_tables, scan_matching_tables as scan_tables
 from promoscope.sources.sinks import Warehouse
-from promoscope.specs import PROMO_BUCKETS, PROVINCE_CODE_VALUES
+from promoscope.specs import PROMO_BUCKETS, PROVINCE_CODE_VALUES, REFRESH_WEEKS
 
 # Reporting date used when a job needs an as-of time and none is given: the
 # Monday after the last retail week of the input tables.
 DEFAULT_AS_OF = "2026-01-05 00:00:00+00:00"
 
-PROMO_CLUSTER = ("banner", "upc_no")
-
 
 def _wh(spark: SparkSession, warehouse: Warehouse | None, label: str) -> Warehouse:
     return warehouse or Warehouse.for_run(spark, label)
@@ -98,8 +96,9 @@ def promo_mart(spark: SparkSession, data_dir: str, frame: str = "rows",
     broadcasts it only when its real size allows."""
     wh = _wh(spark, warehouse, "promo_mart")
     marts = RetailMarts(spark, data_dir, warehouse=wh)
-    wh.publish(marts.promo_table(frame), "promo", ["week_end_date"], PROMO_CLUSTER)
-    return wh.read("promo", promo_ops.PROMO_COLUMNS)
+    table = wh.by_week("promo")
+    table.write(marts.promo_table(frame), incremental.PROMO_CLUSTER, replace_all=True)
+    return table.read()
 
 
 def promo_mart_week_frame(spark: SparkSession, data_dir: str,
@@ -134,8 +133,8 @@ def refresh_promotions(spark: SparkSession, data_dir: str, warehouse: Warehouse
     wh = _wh(spark, warehouse, "refresh_promotions")
     marts = RetailMarts(spark, data_dir, warehouse=wh)
     sales = wh.stage(marts.sales, "_sales")
-    return incremental.refresh_promotions(wh, sales, marts.stores, marts.retail_weeks,
-                                          weeks=weeks)
+    return incremental.refresh_promotions(wh.by_week("promo"), sales, marts.stores,
+                                          marts.retail_weeks, weeks=weeks)
 
 
 def weekly_refresh_replay(spark: SparkSession, data_dir: str,
@@ -150,23 +149,19 @@ def weekly_refresh_replay(spark: SparkSession, data_dir: str,
     wh = _wh(spark, warehouse, "weekly_refresh_replay")
     marts = RetailMarts(spark, data_dir, warehouse=wh)
     sales = wh.stage(marts.sales, "_sales")
-    stores, weeks = marts.stores, wh.stage(marts.retail_weeks, "_retail_weeks")
-    weekly = wh.stage(promo_ops.weekly_aggregate(sales, stores, weeks), "_weekly")
+    weekly = wh.stage(promo_ops.weekly_aggregate(sales, marts.stores, marts.retail_weeks), "_weekly")
     # One row per retail group and week: bounded by groups x calendar weeks.
-    group_weeks = [(r["retail_group"], r["week_end_date"]) for r in
-                   sales.filter(F.col("week_end_date").isNotNull())
-                   .select("retail_group", "week_end_date").distinct().collect()]
-    latest: dict[str, dt.date] = {}
-    for day in sorted({d for _, d in group_weeks}):
-        for group, d in group_weeks:
-            if d == day:
-                latest[group] = d
-        cutoffs = {g: d - dt.timedelta(weeks=16) for g, d in latest.items()}
-        snapshot = sales.filter(F.col("week_end_date") <= F.lit(day))
-        incremental.refresh_promotions(
-            wh, snapshot, stores, weeks, cutoffs=cutoffs,
-            weekly=weekly.filter(F.col("week_end_date") <= F.lit(day)), return_table=False)
-    return wh.read("promo", promo_ops.PROMO_COLUMNS)
+    group_weeks = (sales.filter(F.col("week_end_date").isNotNull() & F.col("retail_group").isNotNull())
+                   .select("week_end_date", "retail_group").distinct().collect())
+    delivered: dict[dt.date, list[str]] = {}
+    for day, group in group_weeks:
+        delivered.setdefault(day, []).append(group)
+    table = wh.by_week("promo")
+    spans: incremental.Spans = {}
+    for day in sorted(delivered):
+        spans |= {group: (day - dt.timedelta(weeks=REFRESH_WEEKS), day) for group in delivered[day]}
+        incremental.refresh_from_weekly(table, weekly.filter(F.col("week_end_date") <= F.lit(day)), spans)
+    return table.read()
 
 
 def upsert_by_keys(spark: SparkSession, data_dir: str, target_before: str = "2025-01-01",
@@ -183,12 +178,13 @@ def upsert_by_keys(spark: SparkSession, data_dir: str, target_before: str = "202
     sales = wh.stage(marts.sales, "_sales")
     target = promo_ops.promo_table(sales.filter(F.col("week_end_date") < F.lit(target_before)),
                                    marts.stores, marts.retail_weeks)
-    wh.publish(target, "promo", ["week_end_date"], PROMO_CLUSTER)
+    table = wh.by_week("promo")
+    table.write(target, incremental.PROMO_CLUSTER, replace_all=True)
     updates = promo_ops.promo_table(sales, marts.stores, marts.retail_weeks).filter(
         F.col("week_end_date") >= F.lit(updates_from))
     staged = wh.stage(updates, "_updates")
-    incremental.upsert(wh, "promo", staged, promo_ops.PROMO_KEY, "week_end_date", PROMO_CLUSTER)
-    return wh.read("promo", promo_ops.PROMO_COLUMNS)
+    incremental.upsert(table, staged, promo_ops.PROMO_KEY, incremental.PROMO_CLUSTER)
+    return table.read()
 
 
 # Raw-row jobs --------------------------------------------------------------

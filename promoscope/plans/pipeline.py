@@ -7,10 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promoscope.operators import conform, quality
-from promoscope.operators import promo as promo_ops
+from promoscope.operators import conform, incremental, quality
 from promoscope.plans import ingest
-from promoscope.plans.jobs import MART_RULES, PROMO_CLUSTER
+from promoscope.plans.jobs import MART_RULES
 from promoscope.plans.marts import DEFAULT_LOADED_AT, RetailMarts
 from promoscope.sources.sinks import Warehouse
 from promoscope.specs import BLOCK_REPORTS, FLAT_EXPORTS
@@ -52,8 +51,9 @@ def run_all_marts(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     wh.replace(marts.calendar, "calendar")
     tables = {name: wh.read(name) for name in ("sales", "stores", "product", "calendar")}
     marts.using(sales=tables["sales"], stores=tables["stores"], product=tables["product"])
-    wh.publish(marts.promo, "promo", ["week_end_date"], PROMO_CLUSTER)
-    tables["promo"] = wh.read("promo", promo_ops.PROMO_COLUMNS)
+    promo = wh.by_week("promo")
+    promo.write(marts.promo, incremental.PROMO_CLUSTER, replace_all=True)
+    tables["promo"] = promo.read()
 
     sales = tables["sales"].select("product", "upc_no", "retail_group")
     product = tables["product"].select(F.col("upc").alias("_upc"), "brand")
@@ -63,6 +63,7 @@ def run_all_marts(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     wh.replace(missing, "product_missing")
     wh.replace(quality.quality_report(tables, MART_RULES), "quality_report")
 
-    counts = [wh.read(name).agg(F.count(F.lit(1)).alias("rows"))
+    tables |= {name: wh.read(name) for name in ("product_missing", "quality_report")}
+    counts = [tables[name].agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("table_name"), "rows") for name in MART_TABLES]
     return reduce(lambda a, b: a.unionByName(b), counts)

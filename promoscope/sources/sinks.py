@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from promoscope.session import run_folder
+from promoscope.sources.switched import SwitchedTable
 
 
 class Warehouse:
@@ -32,19 +32,9 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return False
-        return True
-
-    def try_read(self, name: str) -> DataFrame | None:
-        """The table, or None when it does not exist (one listing)."""
-        try:
-            return self.read(name)
-        except AnalysisException:
-            return None
+    def by_week(self, name: str) -> SwitchedTable:
+        """The table ``name`` that refreshes change week by week."""
+        return SwitchedTable(self.spark, self.path(name), "week_end_date")
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         reader = self.spark.read
@@ -68,29 +58,24 @@ class Warehouse:
         self._remember(df, name)
 
     def publish(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
-                cluster_by: Sequence[str] = (), num_partitions: int | None = None,
-                mode: str = "overwrite", only_present_partitions: bool = False) -> None:
+                cluster_by: Sequence[str] = ()) -> None:
         """Store a table partitioned by ``partition_by`` and sorted by
         ``cluster_by`` inside each partition.
 
         Rows are rebalanced on the partition columns: adaptive execution
         gives each partition value its own tasks, splits a heavy value over
         several tasks and merges light ones, without a sampling pass over the
-        input.  Each task sorts its rows, so files are clustered.  With
-        ``only_present_partitions`` only the partitions present in ``df`` are
-        replaced (dynamic partition overwrite); otherwise the table is.
+        input.  Each task sorts its rows, so files are clustered.
         """
         keys = [*partition_by, *cluster_by]
         out = df
         if partition_by:
-            hint = [num_partitions, *partition_by] if num_partitions else list(partition_by)
-            out = out.hint("rebalance", *hint)
+            out = out.hint("rebalance", *partition_by)
         if keys:
             out = out.sortWithinPartitions(*keys)
-        writer = out.write.mode(mode)
+        writer = out.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by).option(
-                "partitionOverwriteMode", "dynamic" if only_present_partitions else "static")
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name))
         self._remember(df, name)
 

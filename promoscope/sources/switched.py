@@ -1,0 +1,102 @@
+"""Partitioned tables whose partitions change by switching folders.
+
+Every write goes to a new folder; one row added to the table's log then names
+the partitions that the folder now serves.  The log row is a single file, so a
+write counts as a whole or, if the job stops before it, not at all: readers
+keep the table as it was and the job can simply be run again.  Nothing that is
+being read is ever overwritten, so a merge with the stored rows needs no copy.
+
+Folders that no partition uses any more are left in place for readers that
+started before the switch.  One job at a time may write to a table.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import re
+import uuid
+from collections.abc import Iterable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+LOG_SCHEMA = "position int, folder string, replaces_all boolean, days array<date>, columns string"
+FOLDER = "_folder"
+
+
+class SwitchedTable:
+    """A table partitioned by the date column ``column``, which is never null."""
+
+    def __init__(self, spark: SparkSession, path: str, column: str):
+        self.spark = spark
+        self.path = path
+        self.column = column
+        self.schema: StructType | None = None
+        self._folders: dict[dt.date, str] = {}
+        self._position = 0
+        try:
+            log = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log")
+        except AnalysisException:
+            return
+        # One row per write, each with the days it touched.
+        for row in sorted(log.collect(), key=lambda r: r["position"]):
+            self._apply(*row)
+
+    def _apply(self, position: int, folder: str, replaces_all: bool, days: Iterable[dt.date],
+               columns: str) -> None:
+        if replaces_all:
+            self._folders = {}
+        self._folders |= {day: folder for day in days}
+        self._position = position
+        self.schema = StructType.fromJson(json.loads(columns))
+
+    @property
+    def exists(self) -> bool:
+        return self.schema is not None
+
+    @property
+    def days(self) -> set[dt.date]:
+        """The partitions that hold rows."""
+        return set(self._folders)
+
+    def read(self, days: Iterable[dt.date] | None = None) -> DataFrame:
+        """The table, or only the partitions of ``days``; other folders are not even listed."""
+        if self.schema is None:
+            raise ValueError(f"no table at {self.path}")
+        wanted = self.days if days is None else self.days & set(days)
+        if not wanted:
+            return self.spark.range(0).select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        paths = [f"{self.path}/data/{FOLDER}={self._folders[day]}/{self.column}={day}"
+                 for day in sorted(wanted)]
+        return (self.spark.read.schema(StructType([*self.schema.fields]).add(FOLDER, StringType()))
+                .option("basePath", f"{self.path}/data").parquet(*paths)
+                .select(*self.schema.names))
+
+    def write(self, df: DataFrame, cluster_by: Sequence[str] = (), replace_all: bool = False) -> None:
+        """Replace the partitions present in ``df``, or the whole table.
+
+        Rows are rebalanced on the partition column, so that a heavy day is
+        split over several tasks, and sorted by ``cluster_by`` in each file.
+        """
+        folder = uuid.uuid4().hex
+        target = f"{self.path}/data/{FOLDER}={folder}"
+        (df.hint("rebalance", self.column).sortWithinPartitions(self.column, *cluster_by)
+         .write.partitionBy(self.column).parquet(target))
+        files = self.spark.read.schema(df.schema).parquet(target).inputFiles()
+        found = {re.search(f"/{re.escape(self.column)}=([^/]+)/", file)[1] for file in files}
+        self._switch(folder, sorted(dt.date.fromisoformat(day) for day in found), df.schema,
+                     replace_all)
+
+    def _switch(self, folder: str, days: list[dt.date], schema: StructType, replaces_all: bool) -> None:
+        """Let ``days`` be served from ``folder``, by one more row in the log."""
+        row = (self._position + 1, folder, replaces_all, days, schema.json())
+        names = [part.split()[0] for part in LOG_SCHEMA.split(", ")]
+        values = [F.array(*map(F.lit, v)).cast("array<date>") if isinstance(v, list) else F.lit(v)
+                  for v in row]
+        (self.spark.range(1, numPartitions=1).select(*[v.alias(n) for n, v in zip(names, values)])
+         .write.mode("append").parquet(f"{self.path}/log"))
+        self._apply(*row)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from promoscope.operators import incremental
 from promoscope.operators import promo as promo_ops
 from promoscope.plans.marts import RetailMarts
 from promoscope.sources.sinks import Warehouse
+from promoscope.sources.switched import SwitchedTable
 from table_checks import data_root
 
 
@@ -18,41 +20,101 @@ def _diff(a, b) -> tuple[int, int]:
     return a.subtract(b).count(), b.subtract(a).count()
 
 
-def test_refresh_equals_full_build_and_is_idempotent(spark):
+def _inputs(spark, label: str):
     marts = RetailMarts(spark, os.path.join(data_root(), "sf0.001"))
-    wh = Warehouse.for_run(spark, "test-refresh")
-    sales, stores, weeks = wh.stage(marts.sales, "s"), wh.stage(marts.stores, "st"), marts.retail_weeks
+    wh = Warehouse.for_run(spark, label)
+    return wh, wh.stage(marts.sales, "s"), wh.stage(marts.stores, "st"), marts.retail_weeks
+
+
+def test_refresh_equals_full_build_and_is_idempotent(spark):
+    wh, sales, stores, weeks = _inputs(spark, "test-refresh")
     day = dt.date(2024, 6, 26)
     for end in (day, day + dt.timedelta(weeks=3), day + dt.timedelta(weeks=3)):
         snap = sales.filter(F.col("week_end_date") <= F.lit(end))
-        got = incremental.refresh_promotions(wh, snap, stores, weeks)
+        got = incremental.refresh_promotions(wh.by_week("promo"), snap, stores, weeks)
         assert _diff(got, promo_ops.promo_table(snap, stores, weeks)) == (0, 0)
 
 
 def test_touched_weeks_beyond_the_horizon_are_recomputed(spark):
-    marts = RetailMarts(spark, os.path.join(data_root(), "sf0.001"))
-    wh = Warehouse.for_run(spark, "test-touched")
-    sales, stores, weeks = wh.stage(marts.sales, "s"), wh.stage(marts.stores, "st"), marts.retail_weeks
+    wh, sales, stores, weeks = _inputs(spark, "test-touched")
+    table = wh.by_week("promo")
     first = sales.filter(F.col("week_end_date") <= F.lit(dt.date(2023, 6, 28)))
-    incremental.refresh_promotions(wh, first, stores, weeks)
+    incremental.refresh_promotions(table, first, stores, weeks)
     late = sales.filter(F.col("week_end_date") <= F.lit(dt.date(2024, 6, 26)))
-    touched = {g: dt.date(2023, 7, 5) for g in incremental.group_cutoffs(late)}
-    got = incremental.refresh_promotions(wh, late, stores, weeks, touched_from=touched)
+    touched = {g: dt.date(2023, 7, 5) for g in incremental.group_spans(late)}
+    got = incremental.refresh_promotions(table, late, stores, weeks, touched_from=touched)
     assert _diff(got, promo_ops.promo_table(late, stores, weeks)) == (0, 0)
 
 
+def test_a_refresh_stopped_before_the_switch_changes_nothing_and_can_rerun(spark, monkeypatch):
+    wh, sales, stores, weeks = _inputs(spark, "test-stop")
+    first = sales.filter(F.col("week_end_date") <= F.lit(dt.date(2024, 6, 26)))
+    late = sales.filter(F.col("week_end_date") <= F.lit(dt.date(2024, 8, 7)))
+    before = incremental.refresh_promotions(wh.by_week("promo"), first, stores, weeks)
+
+    def stop(*_args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        # The new folder is written by then; only its row in the log is missing.
+        patch.setattr(SwitchedTable, "_switch", stop)
+        with pytest.raises(InterruptedError):
+            incremental.refresh_promotions(wh.by_week("promo"), late, stores, weeks)
+    assert _diff(wh.by_week("promo").read(), before) == (0, 0)
+    got = incremental.refresh_promotions(wh.by_week("promo"), late, stores, weeks)
+    assert _diff(got, promo_ops.promo_table(late, stores, weeks)) == (0, 0)
+
+
+def test_a_group_that_stopped_delivering_does_not_widen_the_rewrite(spark):
+    wh, sales, stores, weeks = _inputs(spark, "test-stale")
+    group = sales.agg(F.min("retail_group")).first()[0]
+    kept = sales.filter((F.col("retail_group") != group)
+                        | (F.col("week_end_date") <= F.lit(dt.date(2023, 6, 28))))
+    table = wh.by_week("promo")
+    incremental.refresh_promotions(table, kept, stores, weeks)
+    old = dict(table._folders)
+    got = incremental.refresh_promotions(table, kept, stores, weeks)
+    assert _diff(got, promo_ops.promo_table(kept, stores, weeks)) == (0, 0)
+    between = [d for d in old if dt.date(2023, 7, 5) <= d <= dt.date(2024, 6, 26)]
+    assert between and all(table._folders[d] == old[d] for d in between)
+    assert table._folders[max(old)] != old[max(old)]
+
+
 def test_upsert_replaces_matching_keys_with_null_safe_match(spark):
     wh = Warehouse.for_run(spark, "test-upsert")
     d1, d2 = dt.date(2024, 1, 3), dt.date(2024, 1, 10)
     schema = "retail_group string, banner string, upc_no string, week_end_date date, v int"
     target = spark.createDataFrame([("G", None, "u", d1, 1), ("G", "B", "u", d1, 2),
                                     ("G", "B", "u", d2, 3)], schema)
-    wh.publish(target, "t", ["week_end_date"], ["banner"])
+    wh.by_week("t").write(target, ["banner"])
     updates = spark.createDataFrame([("G", None, "u", d1, 10), ("G", "C", "u", d1, 20)], schema)
     keys = ("retail_group", "banner", "upc_no", "week_end_date")
     for _ in range(2):
-        incremental.upsert(wh, "t", updates, keys, "week_end_date", ["banner"])
-        got = sorted(((r["banner"], str(r["week_end_date"]), r["v"]) for r in wh.read("t").collect()),
-                     key=repr)
+        incremental.upsert(wh.by_week("t"), updates, keys, ["banner"])
+        rows = wh.by_week("t").read().collect()
+        got = sorted(((r["banner"], str(r["week_end_date"]), r["v"]) for r in rows), key=repr)
         assert got == sorted([(None, str(d1), 10), ("B", str(d1), 2), ("C", str(d1), 20),
                               ("B", str(d2), 3)], key=repr)
+
+
+def test_upsert_takes_over_the_columns_of_the_updates(spark):
+    wh = Warehouse.for_run(spark, "test-columns")
+    d1, d2 = dt.date(2024, 1, 3), dt.date(2024, 1, 10)
+    table = wh.by_week("t")
+    table.write(spark.createDataFrame([("a", d1, 1, "x"), ("b", d2, 2, "y")],
+                                      "k string, week_end_date date, v int, gone string"))
+    incremental.upsert(table, spark.createDataFrame([("a", d1, "7", 0.5)],
+                                                    "k string, week_end_date date, v string, new double"),
+                       ("k", "week_end_date"))
+    got = wh.by_week("t").read().orderBy("k")
+    assert got.columns == ["k", "week_end_date", "v", "new"]
+    assert [tuple(r) for r in got.collect()] == [("a", d1, "7", 0.5), ("b", d2, "2", None)]
+
+
+def test_an_emptied_table_keeps_its_columns(spark):
+    wh = Warehouse.for_run(spark, "test-empty")
+    rows = spark.createDataFrame([("a", dt.date(2024, 1, 3))], "k string, week_end_date date")
+    wh.by_week("t").write(rows)
+    wh.by_week("t").write(rows.limit(0), replace_all=True)
+    assert wh.by_week("t").read().columns == ["k", "week_end_date"]
+    assert wh.by_week("t").read().count() == 0
