@@ -34,7 +34,7 @@ def pod_count_estimate(sales: DataFrame, by: Sequence[str] = ("retail_group", "w
                                  F.count(F.lit(1)).alias("rows"))
     small = est.filter(F.col("_est") < exact_below).select(*by)
     on = reduce(lambda a, b: a & b, [sales[c].eqNullSafe(small[c]) for c in by])
-    exact = (sales.join(F.broadcast(small), on, "left_semi")
+    exact = (sales.join(small, on, "left_semi")
              .groupBy(*by).agg(F.count_distinct(selling).alias("_exact")))
     on2 = reduce(lambda a, b: a & b, [est[c].eqNullSafe(exact[c]) for c in by])
     return (est.join(exact, on2, "left")
