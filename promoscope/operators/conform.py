@@ -26,7 +26,7 @@ PRODUCT_COLUMNS = ("product", "upc", "upc_int", "vendor", "brand", "category", "
 # Shared raw-sales shape that every retailer's loaded rows map onto.
 RAW_SALES_COLUMNS = ("retail_group", "code", "source_file", "line_no", "file_modified",
                      "store_id", "product", "upc", "dollar_text", "unit_text", "week_text",
-                     "week_date", "unique_id")
+                     "week_date", "unique_id", "promo_type", "promo_sales")
 
 
 def unify_block_rows(raw_block: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def unify_block_rows(raw_block: DataFrame) -> DataFrame:
                                       F.col("geography"))).alias("store_id"),
         "product", "upc", F.col("dollar_sales").alias("dollar_text"),
         F.col("unit_sales").alias("unit_text"),
-        F.lit(None).cast("string").alias("week_text"), "week_date", "unique_id")
+        F.lit(None).cast("string").alias("week_text"), "week_date", "unique_id",
+        F.lit(None).cast("string").alias("promo_type"), F.lit(None).cast("string").alias("promo_sales"))
 
 
 def unify_flat_raw(unified_flat: DataFrame, code: str) -> DataFrame:
@@ -51,7 +52,8 @@ def unify_flat_raw(unified_flat: DataFrame, code: str) -> DataFrame:
         F.lit(None).cast("long").alias("line_no"), "file_modified",
         F.col("store").alias("store_id"), "product", "upc",
         F.col("dollar_sales").alias("dollar_text"), F.col("unit_sales").alias("unit_text"),
-        "week_text", F.lit(None).cast("date").alias("week_date"), "unique_id")
+        "week_text", F.lit(None).cast("date").alias("week_date"), "unique_id", "promo_type",
+        "promo_sales")
 
 
 def _flat_week(code: Column, text: Column) -> Column:

@@ -9,10 +9,10 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promoscope.functions.money import to_micros
+from promoscope.functions.money import round_amount, to_micros
 
 
 def latest_per_unique_id(raw: DataFrame) -> DataFrame:
@@ -55,3 +55,29 @@ def restated_values(typed: DataFrame) -> DataFrame:
                     ((F.col("_last.d") - F.col("_first.d")).cast("double") / F.lit(1e6))
                     .alias("dollar_change"),
                     (F.col("_last.u") - F.col("_first.u")).alias("unit_change")))
+
+
+def double_counted_sales(typed: DataFrame) -> DataFrame:
+    """Per retail group and week, sales as loaded and as valid.
+
+    Of the rows about one store, UPC and week, those of the latest file are
+    valid, and equal ones among them count once.  Rows are shuffled by store,
+    UPC and week, of which any file holds only a few.
+    """
+    key = ("retail_group", "store_id", "upc_int", "week_end_date")
+    rows = typed.filter(F.col("reject_reason").isNull()).dropna(subset=["store_id", "upc_int", "week_end_date"])
+    latest = F.max(F.struct("file_modified", "source_file")).over(Window.partitionBy(*key))
+    zero = F.lit(0).cast("long")
+    distinct = (rows.select(*key, F.struct("file_modified", "source_file").eqNullSafe(latest).alias("valid"), "product",
+                            "upc_no", "dollar_sales", "unit_sales", "promo_type")
+                .groupBy(*key, "valid", "product", "upc_no", "dollar_sales", "unit_sales", "promo_type")
+                .agg(F.count("*").alias("n"))
+                .withColumn("d", F.coalesce(to_micros(F.col("dollar_sales")), zero))
+                .withColumn("u", F.coalesce("unit_sales", zero)))
+    sums = distinct.groupBy("retail_group", "week_end_date").agg(
+        F.sum(F.col("d") * F.col("n")).alias("loaded"), F.sum(F.when(F.col("valid"), F.col("d")).otherwise(zero)).alias("kept"),
+        F.sum(F.col("u") * F.col("n")).alias("loaded_units"),
+        F.sum(F.when(F.col("valid"), F.col("u")).otherwise(zero)).alias("valid_units"))
+    return sums.select("retail_group", "week_end_date", round_amount(F.col("loaded")).alias("loaded_sales"),
+                       round_amount(F.col("kept")).alias("valid_sales"), "loaded_units", "valid_units",
+                       F.when(F.col("kept") != 0, F.col("loaded").cast("double") / F.col("kept") - 1).alias("excess_share"))

@@ -3,7 +3,9 @@
 Every job takes ``(spark, data_dir)`` plus keyword parameters with
 documented defaults and returns a DataFrame.  Jobs whose purpose is to
 publish a table write it into a ``Warehouse`` (by default a fresh folder
-under ``spark.checkpoint.dir``) and return it read back.
+under ``spark.checkpoint.dir``) and return it read back.  Reports and checks
+read the marts that a given ``warehouse`` holds and parse raw tables only for
+the others.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from promoscope.operators import approx, calendars, conform, incremental, qualit
 from promoscope.operators import promo as promo_ops
 from promoscope.operators.reshape import top_values, union_tables, unpivot_columns
 from promoscope.operators.restatements import latest_per_unique_id, restated_values
-from promoscope.plans.marts import RetailMarts
+from promoscope.plans.marts import RetailMarts, marts_over
 from promoscope.sources.catalog import register_tables, scan_matching_tables as scan_tables
 from promoscope.sources.sinks import Warehouse
 from promoscope.specs import PROMO_BUCKETS, PROVINCE_CODE_VALUES, REFRESH_WEEKS
@@ -249,70 +251,74 @@ def safe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reports -------------------------------------------------------------------
 
-def _promo(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RetailMarts(spark, data_dir).promo
+def _promo(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return marts_over(spark, data_dir, warehouse).promo
 
 
-def promo_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.promo_overview(_promo(spark, data_dir))
+def promo_overview(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.promo_overview(_promo(spark, data_dir, warehouse))
 
 
-def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    marts = RetailMarts(spark, data_dir)
+def year_over_year(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    marts = marts_over(spark, data_dir, warehouse)
     return reports.year_over_year(marts.promo, marts.retail_weeks)
 
 
-def banner_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.banner_benchmark(_promo(spark, data_dir))
+def banner_benchmark(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.banner_benchmark(_promo(spark, data_dir, warehouse))
 
 
-def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.weekly_trend(_promo(spark, data_dir))
+def weekly_trend(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.weekly_trend(_promo(spark, data_dir, warehouse))
 
 
-def price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.price_comparison(_promo(spark, data_dir))
+def price_comparison(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.price_comparison(_promo(spark, data_dir, warehouse))
 
 
-def promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.promo_lift(_promo(spark, data_dir))
+def promo_lift(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.promo_lift(_promo(spark, data_dir, warehouse))
 
 
-def points_of_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.points_of_distribution(RetailMarts(spark, data_dir).sales)
+def points_of_distribution(spark: SparkSession, data_dir: str,
+                           warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.points_of_distribution(marts_over(spark, data_dir, warehouse).sales)
 
 
-def top_promoted_products(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    return reports.top_promoted_products(_promo(spark, data_dir), k)
+def top_promoted_products(spark: SparkSession, data_dir: str, k: int = 20,
+                          warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.top_promoted_products(_promo(spark, data_dir, warehouse), k)
 
 
 def promo_depth_histogram(spark: SparkSession, data_dir: str, lo: float = 0.0, hi: float = 0.5,
-                          n: int = 10) -> DataFrame:
-    return reports.promo_depth_histogram(_promo(spark, data_dir), lo, hi, n)
+                          n: int = 10, warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.promo_depth_histogram(_promo(spark, data_dir, warehouse), lo, hi, n)
 
 
-def pivot_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.pivot_bucket_counts(_promo(spark, data_dir))
+def pivot_bucket_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return reports.pivot_bucket_counts(_promo(spark, data_dir, warehouse))
 
 
-def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    marts = RetailMarts(spark, data_dir)
+def orphan_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    marts = marts_over(spark, data_dir, warehouse)
     return reports.orphan_sales(marts.sales, marts.stores, marts.retail_weeks)
 
 
-def promo_by_fiscal_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    marts = RetailMarts(spark, data_dir)
+def promo_by_fiscal_period(spark: SparkSession, data_dir: str,
+                           warehouse: Warehouse | None = None) -> DataFrame:
+    marts = marts_over(spark, data_dir, warehouse)
     days = calendars.days_of_weeks(marts.retail_weeks, "date_day")
     periods = calendars.fiscal_periods(calendars.fiscal_years(days))
     return reports.promo_by_fiscal_period(marts.promo, periods)
 
 
-def pod_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.pod_count_estimate(RetailMarts(spark, data_dir).sales)
+def pod_count_approx(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return approx.pod_count_estimate(marts_over(spark, data_dir, warehouse).sales)
 
 
-def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.promo_price_quantiles(_promo(spark, data_dir))
+def price_quantiles_approx(spark: SparkSession, data_dir: str,
+                           warehouse: Warehouse | None = None) -> DataFrame:
+    return approx.promo_price_quantiles(_promo(spark, data_dir, warehouse))
 
 
 # Calendars -----------------------------------------------------------------
@@ -346,31 +352,33 @@ def fiscal_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendars.fiscal_periods(calendars.fiscal_years(_span_days(spark, data_dir)))
 
 
-def _sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (RetailMarts(spark, data_dir).sales.select("week_end_date")
+def _sales_dates(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return (marts_over(spark, data_dir, warehouse).sales.select("week_end_date")
             .filter(F.col("week_end_date").isNotNull()).distinct())
 
 
-def sales_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendars.add_date_parts(_sales_dates(spark, data_dir), "week_end_date")
+def sales_date_parts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return calendars.add_date_parts(_sales_dates(spark, data_dir, warehouse), "week_end_date")
 
 
-def relative_periods(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF[:10]) -> DataFrame:
-    return calendars.add_relative_periods(_sales_dates(spark, data_dir), "week_end_date", as_of)
+def relative_periods(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF[:10],
+                     warehouse: Warehouse | None = None) -> DataFrame:
+    return calendars.add_relative_periods(_sales_dates(spark, data_dir, warehouse), "week_end_date", as_of)
 
 
 # Keys, reshaping and enrichment --------------------------------------------
 
-def sales_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_surrogate_keys(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """A hashed key per distinct store-UPC-week of sales, with its row count."""
     keys = ("retail_group", "store_id", "upc_no", "week_end_date")
-    return (RetailMarts(spark, data_dir).sales.groupBy(*keys)
+    return (marts_over(spark, data_dir, warehouse).sales.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(*keys, surrogate_key(*keys).alias("sales_key"), "rows"))
 
 
-def unpivot_store_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    stores = RetailMarts(spark, data_dir).stores
+def unpivot_store_attributes(spark: SparkSession, data_dir: str,
+                             warehouse: Warehouse | None = None) -> DataFrame:
+    stores = marts_over(spark, data_dir, warehouse).stores
     return unpivot_columns(stores, ["unique_store_id"], field_name="field", value_name="value")
 
 
@@ -389,8 +397,8 @@ def scan_matching_tables(spark: SparkSession, data_dir: str, pattern: str = "%_e
     return scan_tables(spark, pattern, exclude)
 
 
-def sales_select_except(spark: SparkSession, data_dir: str) -> DataFrame:
-    return select_except(RetailMarts(spark, data_dir).sales,
+def sales_select_except(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return select_except(marts_over(spark, data_dir, warehouse).sales,
                          ["UPC_INT", "Unique_Store_Id", "POD"], prefix="s_")
 
 
@@ -425,56 +433,64 @@ def url_parts(spark: SparkSession, data_dir: str, parameter: str = "utm_source")
                         url_parameter(url, parameter).alias(parameter))
 
 
-def banner_frequency(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
-    freq = top_values(RetailMarts(spark, data_dir).stores, "banner", k, count_name="stores")
+def banner_frequency(spark: SparkSession, data_dir: str, k: int | None = None,
+                     warehouse: Warehouse | None = None) -> DataFrame:
+    freq = top_values(marts_over(spark, data_dir, warehouse).stores, "banner", k, count_name="stores")
     return freq.select("position", "banner", "stores")
 
 
 # Data-quality checks --------------------------------------------------------
 
 def not_null_violations(spark: SparkSession, data_dir: str,
-                        column: str = "unique_store_id") -> DataFrame:
-    return quality.check_not_null(RetailMarts(spark, data_dir).sales, column)
+                        column: str = "unique_store_id",
+                        warehouse: Warehouse | None = None) -> DataFrame:
+    return quality.check_not_null(marts_over(spark, data_dir, warehouse).sales, column)
 
 
-def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_unique(RetailMarts(spark, data_dir).stores, "unique_store_id")
+def unique_violations(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return quality.check_unique(marts_over(spark, data_dir, warehouse).stores, "unique_store_id")
 
 
-def accepted_values_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_accepted_values(RetailMarts(spark, data_dir).stores, "province",
+def accepted_values_violations(spark: SparkSession, data_dir: str,
+                               warehouse: Warehouse | None = None) -> DataFrame:
+    return quality.check_accepted_values(marts_over(spark, data_dir, warehouse).stores, "province",
                                          PROVINCE_CODE_VALUES)
 
 
-def relationship_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    marts = RetailMarts(spark, data_dir)
+def relationship_violations(spark: SparkSession, data_dir: str,
+                            warehouse: Warehouse | None = None) -> DataFrame:
+    marts = marts_over(spark, data_dir, warehouse)
     return quality.check_relationships(marts.sales, "unique_store_id", marts.stores,
                                        "unique_store_id").select("unique_store_id", "retail_group")
 
 
-def composite_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def composite_key_violations(spark: SparkSession, data_dir: str,
+                             warehouse: Warehouse | None = None) -> DataFrame:
     return quality.check_unique_combination(
-        RetailMarts(spark, data_dir).sales,
+        marts_over(spark, data_dir, warehouse).sales,
         ["retail_group", "store_id", "upc_no", "week_end_date"])
 
 
 def expression_violations(spark: SparkSession, data_dir: str,
-                          expression: str = "dollar_sales >= 0 and unit_sales >= 0") -> DataFrame:
-    return quality.check_expression(RetailMarts(spark, data_dir).sales, expression)
+                          expression: str = "dollar_sales >= 0 and unit_sales >= 0",
+                          warehouse: Warehouse | None = None) -> DataFrame:
+    return quality.check_expression(marts_over(spark, data_dir, warehouse).sales, expression)
 
 
 def range_violations(spark: SparkSession, data_dir: str, min_value: float = 0.0,
-                     max_value: float = 100.0) -> DataFrame:
-    return quality.check_range(_promo(spark, data_dir), "avg_price", min_value, max_value)
+                     max_value: float = 100.0, warehouse: Warehouse | None = None) -> DataFrame:
+    return quality.check_range(_promo(spark, data_dir, warehouse), "avg_price", min_value, max_value)
 
 
-def at_least_one_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_at_least_one(RetailMarts(spark, data_dir).stores, "province",
+def at_least_one_violations(spark: SparkSession, data_dir: str,
+                            warehouse: Warehouse | None = None) -> DataFrame:
+    return quality.check_at_least_one(marts_over(spark, data_dir, warehouse).stores, "province",
                                       ["retail_group"])
 
 
-def not_constant_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_not_constant(RetailMarts(spark, data_dir).stores, "banner",
+def not_constant_violations(spark: SparkSession, data_dir: str,
+                            warehouse: Warehouse | None = None) -> DataFrame:
+    return quality.check_not_constant(marts_over(spark, data_dir, warehouse).stores, "banner",
                                       ["retail_group"])
 
 
@@ -484,8 +500,9 @@ def empty_string_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_proportion_violations(spark: SparkSession, data_dir: str, at_least: float = 0.99,
-                               at_most: float = 1.0) -> DataFrame:
-    return quality.check_not_null_proportion(RetailMarts(spark, data_dir).product, "brand",
+                               at_most: float = 1.0,
+                               warehouse: Warehouse | None = None) -> DataFrame:
+    return quality.check_not_null_proportion(marts_over(spark, data_dir, warehouse).product, "brand",
                                              at_least, at_most, ["category"])
 
 
@@ -493,19 +510,21 @@ def null_proportion_violations(spark: SparkSession, data_dir: str, at_least: flo
 FORBIDDEN_BANNERS = ("NOFRILLS", "nofrills", "No Name Store", "FOOD BASICS", "food basics ")
 
 
-def forbidden_values_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_not_accepted_values(RetailMarts(spark, data_dir).stores, "banner",
+def forbidden_values_violations(spark: SparkSession, data_dir: str,
+                                warehouse: Warehouse | None = None) -> DataFrame:
+    return quality.check_not_accepted_values(marts_over(spark, data_dir, warehouse).stores, "banner",
                                              FORBIDDEN_BANNERS)
 
 
 def recency_violations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF[:10],
-                       interval_days: int = 14) -> DataFrame:
-    return quality.check_recency(RetailMarts(spark, data_dir).sales, "week_end_date", as_of,
+                       interval_days: int = 14, warehouse: Warehouse | None = None) -> DataFrame:
+    return quality.check_recency(marts_over(spark, data_dir, warehouse).sales, "week_end_date", as_of,
                                  interval_days, ["retail_group"])
 
 
-def sequential_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = quality.check_sequential(_promo(spark, data_dir), "week_index", 1,
+def sequential_violations(spark: SparkSession, data_dir: str,
+                          warehouse: Warehouse | None = None) -> DataFrame:
+    v = quality.check_sequential(_promo(spark, data_dir, warehouse), "week_index", 1,
                                  ["retail_group", "banner", "upc_no"])
     return v.select("retail_group", "banner", "upc_no", "week_index", "previous_week_index")
 
@@ -524,13 +543,13 @@ def rowcount_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_equal_rowcount(marts.raw_sales, marts.sales, ["retail_group"])
 
 
-def fewer_rows_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    marts = RetailMarts(spark, data_dir)
+def fewer_rows_check(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    marts = marts_over(spark, data_dir, warehouse)
     return quality.check_fewer_rows(marts.promo, marts.sales, ["retail_group"])
 
 
-def cardinality_equality(spark: SparkSession, data_dir: str) -> DataFrame:
-    marts = RetailMarts(spark, data_dir)
+def cardinality_equality(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    marts = marts_over(spark, data_dir, warehouse)
     return quality.check_cardinality(marts.sales, "unique_store_id", marts.stores,
                                      "unique_store_id")
 

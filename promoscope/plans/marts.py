@@ -130,3 +130,15 @@ class RetailMarts:
     @cached_property
     def promo(self) -> DataFrame:
         return self.promo_table("rows")
+
+
+def marts_over(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> RetailMarts:
+    """Marts that ``warehouse`` holds are read from there; the others are built from raw tables."""
+    marts = RetailMarts(spark, data_dir)
+    if warehouse is None:
+        return marts
+    columns = {"sales": conform.SALES_COLUMNS, "stores": conform.STORES_COLUMNS, "product": conform.PRODUCT_COLUMNS}
+    stored = {name: warehouse.find(name) for name in columns}
+    promo_weeks = warehouse.by_week("promo")
+    return marts.using(**{name: table.select(*columns[name]) for name, table in stored.items() if table is not None},
+                       **({"promo": promo_weeks.read()} if promo_weeks.exists else {}))

@@ -178,6 +178,112 @@ FROM (SELECT *, lag(week_index) OVER (PARTITION BY retail_group, banner, upc_no
                 AS previous_week_index FROM promo)
 WHERE previous_week_index IS NOT NULL AND week_index <> previous_week_index + 1""")
 
+ASSORTMENT_MATRIX_SQL = _over_sales("""
+SELECT upc_int, ccl, pfg, sobeys, fcl, lcl, metro,
+       ((ccl > 0)::INT + (pfg > 0)::INT + (sobeys > 0)::INT + (fcl > 0)::INT + (lcl > 0)::INT + (metro > 0)::INT) AS retailers
+FROM (SELECT upc_int,
+             count(DISTINCT unique_store_id) FILTER (WHERE unit_sales > 0 AND retail_group = 'Calgary Coop') AS ccl,
+             count(DISTINCT unique_store_id) FILTER (WHERE unit_sales > 0 AND retail_group = 'Pattison Food Group') AS pfg,
+             count(DISTINCT unique_store_id) FILTER (WHERE unit_sales > 0 AND retail_group = 'Sobeys') AS sobeys,
+             count(DISTINCT unique_store_id) FILTER (WHERE unit_sales > 0 AND retail_group = 'Federated Coop') AS fcl,
+             count(DISTINCT unique_store_id) FILTER (WHERE unit_sales > 0 AND retail_group = 'Loblaw') AS lcl,
+             count(DISTINCT unique_store_id) FILTER (WHERE unit_sales > 0 AND retail_group = 'Metro') AS metro
+      FROM sales WHERE upc_int IS NOT NULL GROUP BY upc_int)""")
+
+CHANNEL_PRICE_GAP_SQL = _over_sales_stores("""
+SELECT upc_no, count(*) AS weeks, (sum(dd) / sum(du))::DOUBLE AS discount_price, (sum(cd) / sum(cu))::DOUBLE AS conventional_price,
+       CASE WHEN sum(cd) <> 0 THEN 1 - (sum(dd) / sum(du))::DOUBLE / (sum(cd) / sum(cu))::DOUBLE END AS price_gap
+FROM (SELECT upc_no, week_end_date,
+             sum(dollar_sales) FILTER (WHERE channel = 'Discount') AS dd, sum(unit_sales) FILTER (WHERE channel = 'Discount') AS du,
+             sum(dollar_sales) FILTER (WHERE channel <> 'Discount') AS cd, sum(unit_sales) FILTER (WHERE channel <> 'Discount') AS cu
+      FROM sales JOIN (SELECT DISTINCT unique_store_id, channel FROM stores) USING (unique_store_id)
+      WHERE week_end_date IS NOT NULL AND dollar_sales IS NOT NULL AND unit_sales IS NOT NULL
+      GROUP BY upc_no, week_end_date)
+WHERE du > 0 AND cu > 0 GROUP BY upc_no""")
+
+WEIGHTED_DISTRIBUTION_SQL = _over_sales_stores("""
+, per_store AS (SELECT retail_group, unique_store_id, upc_no, week_end_date, sum(unit_sales) AS u
+                FROM sales WHERE week_end_date IS NOT NULL GROUP BY ALL HAVING sum(unit_sales) > 0),
+totals AS (SELECT unique_store_id, week_end_date, coalesce(sum(dollar_sales::DECIMAL(18, 2)), 0) AS total
+           FROM sales GROUP BY ALL),
+listed AS (SELECT DISTINCT unique_store_id, banner FROM stores),
+active AS (SELECT retail_group, banner, week_end_date, count(*) AS n, sum(total) AS total
+           FROM (SELECT DISTINCT retail_group, unique_store_id, week_end_date FROM per_store)
+           JOIN totals USING (unique_store_id, week_end_date) JOIN listed USING (unique_store_id) GROUP BY ALL),
+selling AS (SELECT retail_group, banner, upc_no, week_end_date, count(*) AS n, sum(total) AS total
+            FROM per_store JOIN totals USING (unique_store_id, week_end_date) JOIN listed USING (unique_store_id) GROUP BY ALL)
+SELECT s.retail_group, s.banner, s.upc_no, s.week_end_date, s.n AS stores_selling, s.n / a.n AS distribution,
+       CASE WHEN a.total <> 0 THEN s.total::DOUBLE / a.total::DOUBLE END AS weighted_distribution
+FROM selling s JOIN active a ON s.retail_group = a.retail_group AND s.week_end_date = a.week_end_date
+                            AND s.banner IS NOT DISTINCT FROM a.banner""")
+
+STORE_REPORTING_GAPS_SQL = _over_sales("""
+, reported AS (SELECT DISTINCT retail_group, unique_store_id, week_index
+               FROM sales JOIN retail_weeks ON week_end_date = end_week WHERE unique_store_id IS NOT NULL),
+spans AS (SELECT retail_group, unique_store_id, min(week_index) AS lo,
+                 max(max(week_index)) OVER (PARTITION BY retail_group) AS hi
+          FROM reported GROUP BY retail_group, unique_store_id),
+missing AS (SELECT s.*, w.week_index, w.end_week,
+                   w.week_index - row_number() OVER (PARTITION BY unique_store_id ORDER BY w.week_index) AS run
+            FROM spans s JOIN retail_weeks w ON w.week_index BETWEEN lo AND hi
+            WHERE NOT EXISTS (SELECT 1 FROM reported r WHERE r.unique_store_id = s.unique_store_id AND r.week_index = w.week_index))
+SELECT retail_group, unique_store_id, min(end_week) AS first_missing, max(end_week) AS last_missing, count(*) AS weeks,
+       max(week_index) = any_value(hi) AS still_open
+FROM missing GROUP BY retail_group, unique_store_id, run""")
+
+LEADING_BRANDS_SQL = _over_sales("""
+, named AS (SELECT upc AS upc_no, min(category) AS category, min(brand) AS brand
+            FROM product_master GROUP BY upc HAVING min(category) IS NOT NULL),
+sums AS (SELECT category, brand, coalesce(sum(dollar_sales::DECIMAL(18, 2)), 0) AS d
+         FROM sales JOIN named USING (upc_no) GROUP BY category, brand)
+SELECT category, row_number() OVER (PARTITION BY category ORDER BY d DESC, brand)::INTEGER AS rank, brand, d::DOUBLE AS dollar_sales,
+       CASE WHEN total <> 0 THEN d::DOUBLE / total::DOUBLE END AS share
+FROM (SELECT *, sum(d) OVER (PARTITION BY category) AS total FROM sums) WHERE brand IS NOT NULL
+QUALIFY rank <= 5""")
+
+PROMO_EVENTS_SQL = _over_promo("""
+SELECT retail_group, banner, upc_no, min(week_end_date) AS first_week_end, max(week_end_date) AS last_week_end, count(*) AS weeks,
+       min(avg_price) AS lowest_price, max(pct_off) AS deepest_pct_off, sum(dollar_sales::DECIMAL(18, 2))::DOUBLE AS dollar_sales,
+       sum(unit_sales)::BIGINT AS unit_sales
+FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY retail_group, banner, upc_no ORDER BY week_index) AS event
+      FROM (SELECT *, coalesce(week_index - lag(week_index) OVER (PARTITION BY retail_group, banner, upc_no ORDER BY week_index) <> 1,
+                               true) AS starts
+            FROM promo WHERE is_promo_week))
+GROUP BY retail_group, banner, upc_no, event""")
+
+PROMO_CALENDAR_COVERAGE_SQL = _over_promo("""
+SELECT retail_group, banner, upc_no, min(week_index) AS first_week, max(week_index) AS last_week, count(*) AS weeks_sold,
+       (SELECT count(*) FROM retail_weeks w WHERE w.week_index BETWEEN min(p.week_index) AND max(p.week_index)) - count(*) AS missing_weeks,
+       count(*) FILTER (WHERE oldest < week_index - 13) AS stretched_weeks
+FROM (SELECT *, min(week_index) OVER (PARTITION BY retail_group, banner, upc_no ORDER BY week_index
+                                      ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS oldest FROM promo) p
+GROUP BY retail_group, banner, upc_no""")
+
+CATEGORY_PROMO_READOUT_SQL = _over_promo("""
+SELECT retail_group, category, coalesce(sum(d), 0)::DOUBLE AS total_sales,
+       coalesce(sum(d) FILTER (WHERE is_promo_week), 0)::DOUBLE AS promo_sales,
+       CASE WHEN sum(d) <> 0 THEN coalesce(sum(d) FILTER (WHERE is_promo_week), 0)::DOUBLE / sum(d)::DOUBLE END AS promo_share,
+       count(*) FILTER (WHERE pct_off_bucket <> 'Regular') AS weeks_5_plus,
+       count(*) FILTER (WHERE pct_off_bucket IN ('10-20%', '20%+')) AS weeks_10_plus,
+       count(*) FILTER (WHERE pct_off_bucket = '20%+') AS weeks_20_plus
+FROM (SELECT *, dollar_sales::DECIMAL(18, 2) AS d FROM promo)
+LEFT JOIN (SELECT upc, min(category) AS category FROM product_master GROUP BY upc) ON upc = upc_no
+GROUP BY retail_group, category""")
+
+DOUBLE_COUNTED_SALES_SQL = _with(_SALES[0], _SALES[1], _SALES[2]) + """
+, loaded AS (SELECT *, rank() OVER (PARTITION BY retail_group, store_id, upc_int, week_end
+                                    ORDER BY file_modified DESC, source_file DESC) = 1 AS valid
+             FROM typed_sales
+             WHERE store_id IS NOT NULL AND upc_int IS NOT NULL AND week_end IS NOT NULL
+               AND NOT (dollar_text IS NOT NULL AND dollars IS NULL) AND NOT (unit_text IS NOT NULL AND units IS NULL)),
+kept AS (SELECT retail_group, week_end, coalesce(sum(dollars::DECIMAL(18, 2)), 0) AS d, coalesce(sum(units), 0) AS u
+         FROM (SELECT DISTINCT retail_group, store_id, upc_int, week_end, product, upc, dollars, units, unique_id FROM loaded WHERE valid)
+         GROUP BY ALL),
+every AS (SELECT retail_group, week_end, coalesce(sum(dollars::DECIMAL(18, 2)), 0) AS d, coalesce(sum(units), 0) AS u FROM loaded GROUP BY ALL)
+SELECT retail_group, week_end AS week_end_date, e.d::DOUBLE AS loaded_sales, k.d::DOUBLE AS valid_sales, e.u::BIGINT AS loaded_units,
+       k.u::BIGINT AS valid_units, CASE WHEN k.d <> 0 THEN e.d::DOUBLE / k.d::DOUBLE - 1 END AS excess_share
+FROM every e JOIN kept k USING (retail_group, week_end)"""
+
 # Query name -> reference statement, for the queries stated here.
 REFERENCE_SQL = {
     "build_sales_mart": SALES_FACT_SQL,
@@ -198,4 +304,13 @@ REFERENCE_SQL = {
     "relationship_violations": RELATIONSHIP_VIOLATIONS_SQL,
     "sales_surrogate_keys": SALES_SURROGATE_KEYS_SQL,
     "sequential_violations": SEQUENTIAL_VIOLATIONS_SQL,
+    "assortment_matrix": ASSORTMENT_MATRIX_SQL,
+    "channel_price_gap": CHANNEL_PRICE_GAP_SQL,
+    "weighted_distribution": WEIGHTED_DISTRIBUTION_SQL,
+    "store_reporting_gaps": STORE_REPORTING_GAPS_SQL,
+    "leading_brands": LEADING_BRANDS_SQL,
+    "promo_events": PROMO_EVENTS_SQL,
+    "promo_calendar_coverage": PROMO_CALENDAR_COVERAGE_SQL,
+    "category_promo_readout": CATEGORY_PROMO_READOUT_SQL,
+    "double_counted_sales": DOUBLE_COUNTED_SALES_SQL,
 }

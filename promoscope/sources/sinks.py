@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from promoscope.session import run_folder
@@ -44,6 +45,13 @@ class Warehouse:
         df = reader.parquet(self.path(name))
         return df.select(*columns) if columns else df
 
+    def find(self, name: str) -> DataFrame | None:
+        """The stored table, or None if there is none."""
+        try:
+            return self.read(name)
+        except AnalysisException:
+            return None
+
     def _remember(self, df: DataFrame, name: str) -> None:
         self._schemas[name] = df.schema
 
