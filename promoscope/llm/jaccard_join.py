@@ -15,6 +15,11 @@ set of the list is compared with the pivot.  Its answers are then derived from
 the pivot's: sets that link to the same pivot are already in one group, and for
 the others the overlaps with the pivot bound their overlap with each other.
 Only pairs that pass that bound are compared in a second step.
+
+*Links inside groups.*  Once the groups are known, the links of every set are
+counted within its group.  Large groups are dealt into parts, and each two parts
+meet once.  There, too, the overlaps with a pivot accept or reject most pairs, and
+only the undecided ones are compared.  Only counts leave this step, never pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +38,8 @@ from promoscope.session import run_folder
 
 SETS = ("doc_id long, n_shingles long, set_hash binary, n_alone long, "
         "prefix array<long>, positions array<int>, shared binary")
+PART_SETS, PART_SHINGLES = 256, 1 << 18     # limits of a part of a group
+SLAB = 8192                                 # shingles that are compared at a time
 
 
 def _document_sets(docs: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,15 +116,81 @@ def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(count, "a long, b long, size_a long, size_b long, overlap long"))
 
 
+def _links(sets: list[np.ndarray], sizes: np.ndarray, low: np.ndarray, high: np.ndarray, threshold: int) -> np.ndarray:
+    """Which of the sets numbered ``low`` (rows) link with which of ``high`` (columns).
+
+    ``sets`` holds shared shingles only, ``sizes`` counts all."""
+    held = np.array([len(s) for s in sets])
+    starts = np.cumsum(held) - held
+    _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    pivot = int(np.argmax(np.add.reduceat(n[column], starts) / held))
+    in_pivot = np.zeros(len(n), np.int64)
+    in_pivot[column[starts[pivot]:starts[pivot] + held[pivot]]] = 1
+    near = np.add.reduceat(in_pivot[column], starts)
+    far = held - near
+
+    need = threshold * (sizes[low][:, None] + sizes[high])
+    at_least = near[low][:, None] + near[high] - held[pivot]
+    at_most = np.minimum(near[low][:, None], near[high]) + np.minimum(far[low][:, None], far[high])
+    linked = (100 + threshold) * at_least >= need
+    undecided = ~linked & ((100 + threshold) * at_most >= need)
+    rows, columns = np.flatnonzero(undecided.any(axis=1)), np.flatnonzero(undecided.any(axis=0))
+    if len(rows):
+        common = np.where(n > 1, np.cumsum(n > 1) - 1, -1)[column]
+
+        def slab(chosen: np.ndarray, start: int) -> np.ndarray:
+            out = np.zeros((len(chosen), SLAB), np.float32)
+            for i, j in enumerate(chosen):
+                own = common[starts[j]:starts[j] + held[j]] - start
+                out[i, own[(own >= 0) & (own < SLAB)]] = 1
+            return out
+
+        overlap = np.zeros((len(rows), len(columns)), np.int64)
+        for start in range(0, int((n > 1).sum()), SLAB):
+            overlap += (slab(low[rows], start) @ slab(high[columns], start).T).astype(np.int64)
+        chosen = np.ix_(rows, columns)
+        linked[chosen] = (100 + threshold) * overlap >= need[chosen]
+    return linked & (low[:, None] != high)
+
+
+def _count_links(groups: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """With how many other sets of its group every set links: (set_hash, n_shingles, n_links)."""
+    def count(table: pa.Table) -> pa.Table:
+        _, once = np.unique(np.array(table.column("set_hash").to_pylist(), object), return_index=True)
+        table = table.take(pa.array(once))
+        part, other = table.column("part").to_numpy(), table.column("other").to_numpy()
+        low, high = np.flatnonzero(part <= other), np.flatnonzero(part >= other)
+        n = np.zeros(len(part), np.int64)
+        if len(low) and len(high):
+            linked = _links([np.frombuffer(x.as_buffer(), "u8") for x in table.column("shared")],
+                            table.column("n_shingles").to_numpy(), low, high, threshold)
+            n[high] = linked.sum(axis=0)
+            n[low] = linked.sum(axis=1)
+        return pa.table({"set_hash": table.column("set_hash"), "n_shingles": table.column("n_shingles"), "n_links": pa.array(n)})
+
+    members = (groups.withColumnRenamed("node", "doc_id").join(sets.select("doc_id", "set_hash", "n_shingles"), "doc_id")
+               .groupBy("component", "set_hash", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
+    parts = members.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("volume")).select(
+        "component", "n", F.expr(f"least(n, greatest(ceil(n / {PART_SETS}), ceil(volume / {PART_SHINGLES})))").alias("parts"))
+    dealt = members.join(parts, "component")
+    larger = (dealt.filter("n > 2").join(sets.select("doc_id", "set_hash", "n_shingles", "shared"), ["doc_id", "set_hash", "n_shingles"])
+              .withColumn("part", F.expr("pmod(xxhash64(set_hash), parts)"))
+              .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+              .select("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                      "part", "other", "set_hash", "n_shingles", "shared")
+              .groupBy("component", "low", "high").applyInArrow(count, "set_hash binary, n_shingles long, n_links long")
+              .groupBy("set_hash", "n_shingles").agg(F.sum("n_links").alias("n_links")))
+    return dealt.filter("n <= 2").select("set_hash", "n_shingles", (F.col("n") - 1).alias("n_links")).unionByName(larger)
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: int = 75, k: int = 5) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``threshold`` percent.
 
     Words are runs of characters other than white space, with A-Z lower-cased;
     a set holds the distinct runs of ``k`` words, or the whole sequence where a
     text has fewer words.  Returns one row per distinct non-null doc_id:
-    doc_id, n_shingles, n_links (with how many other distinct sets it was found
-    linked; at least one for every member of a group of different sets) and
-    component_id, the smallest doc_id that links can reach.
+    doc_id, n_shingles, n_links (how many other distinct sets are that similar to
+    its own; copies of one set count once) and component_id, the smallest doc_id that links can reach.
 
     Null, empty and blank texts have no shingles and are linked with nothing.
     Rows that repeat a doc_id count as one document with the largest of their
@@ -133,7 +206,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 75, k: int = 5) -> D
     able = described.filter("shared is not null")
     copies = able.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"))
     (able.join(copies.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-     .select("doc_id", "n_shingles", "n_alone", "prefix", "positions", "shared").write.parquet(f"{folder}/distinct"))
+     .select("doc_id", "set_hash", "n_shingles", "n_alone", "prefix", "positions", "shared").write.parquet(f"{folder}/distinct"))
     sets = spark.read.parquet(f"{folder}/distinct")
 
     (sets.select("doc_id", "n_shingles", F.expr("cast(n_alone * 1000000 / n_shingles as long)").alias("alone"),
@@ -183,9 +256,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 75, k: int = 5) -> D
     between = with_pivot.filter(linked).unionByName(spark.read.parquet(f"{folder}/rest"))
 
     final = connected_components(between.select("a", "b"))
-    degree = (between.select("a").union(between.select(F.col("b").alias("a"))).groupBy(F.col("a").alias("first"))
-              .agg(F.count("*").alias("n_links")))
-    classes = (copies.join(final.withColumnRenamed("node", "first"), "first", "left").join(degree, "first", "left")
+    classes = (copies.join(final.withColumnRenamed("node", "first"), "first", "left")
+               .join(_count_links(final, sets, threshold), ["set_hash", "n_shingles"], "left")
                .select("set_hash", "n_shingles", F.coalesce("component", "first").alias("component"), "n_links"))
     return (described.select("doc_id", "n_shingles", "set_hash")
             .join(classes, ["set_hash", "n_shingles"], "left")

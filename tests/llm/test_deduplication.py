@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
@@ -33,13 +34,20 @@ def brute_groups(rows, percent=75, k=5):
     for i, t, *_ in rows:
         t = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
         sets[i] = {tuple(t[j:j + k]) for j in range(max(len(t) - k + 1, min(len(t), 1)))}
-    group = {i: i for i in sets}
+    group, links = {i: i for i in sets}, {i: set() for i in sets}
     for a, b in combinations(sets, 2):
         both = len(sets[a] & sets[b])
-        if both and 100 * both >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
+        if both and 100 * both >= percent * len(sets[a] | sets[b]):
+            if sets[a] != sets[b]:
+                links[a].add(frozenset(sets[b]))
+                links[b].add(frozenset(sets[a]))
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
-    return {i: (len(s), group[i]) for i, s in sets.items()}
+    return {i: (len(s), len(links[i]), group[i]) for i, s in sets.items()}
+
+
+def found_groups(docs):
+    return {r.doc_id: (r.n_shingles, r.n_links, r.component_id) for r in near_duplicate_groups(docs).collect()}
 
 
 def test_passages_equal_brute_force(odd_docs, odd_rows):
@@ -58,16 +66,28 @@ def test_passages_of_repeated_and_missing_ids(spark):
 
 
 def test_groups_equal_brute_force(odd_docs, odd_rows):
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(odd_docs).collect()}
-    assert found == brute_groups(odd_rows)
+    assert found_groups(odd_docs) == brute_groups(odd_rows)
 
 
 def test_chain_of_near_copies_is_one_group(spark):
     words = [f"w{i}" for i in range(200)]
     rows = [(i, " ".join(words[5 * i:5 * i + 100])) for i in range(20)]
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(
-        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == brute_groups(rows) and {c for _, c in found.values()} == {0}
+    found = found_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found == brute_groups(rows) and {c for *_, c in found.values()} == {0}
+
+
+def test_links_inside_a_large_group_are_counted(spark):
+    rng = random.Random(2)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(600):
+        text = list(base)
+        for _ in range(rng.randrange(7)):
+            text[rng.randrange(150)] = f"v{rng.randrange(40)}"
+        rows.append((i, " ".join(text)))
+    found = found_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found == brute_groups(rows)
+    assert len({n for _, n, _ in found.values()}) > 20
 
 
 def test_nothing_in_nothing_out(no_docs):
