@@ -1,10 +1,12 @@
 """Licence notices in documents.
 
-A paragraph that names a licence or a copyright is classified by sparse word
-n-grams with logistic regression.  One class stands for everything that is no
+Notices are often wrapped.  A line that names a licence or a copyright is
+classified alone and together with its neighbours in the same paragraph, by sparse
+word n-grams with logistic regression; the window that fits best counts.  One class stands for everything that is no
 known notice; a family is only reported when its calibrated probability is
-high enough, and when the paragraph also holds enough words of one of the
+high enough, and when the window also holds enough words of one of the
 family's notice texts.  Notices that fail either test are reported as unknown.
+SPDX tags name their licences exactly and are read as such.
 
 The model is small and is learned from the notice texts below.  Its weights
 become a literal map, so documents are scored by Spark's own functions in one
@@ -85,9 +87,13 @@ OTHERS = [
     "This work is protected by copyright law.", "Copyright notices must be kept in every copy.",
 ]
 # a notice holds at least one of these
-CUES = ("licen", "copyright", "gpl", "redistribut", "permission is hereby", "public domain", "rights reserved")
+CUES = ("licen", "copyright", "gpl", "redistribut", "permission is hereby", "public domain", "rights reserved",
+        "creative commons", "cc by", "cc-by", "cc0", "mozilla public")
 _WORD = "[a-z0-9.+]*[a-z0-9+]"
 CONFIDENCE, OVERLAP = 0.6, 0.6
+BEFORE, AFTER = 1, 5    # neighbouring lines that may belong to a notice
+_SPDX_ID = r"\(*[a-z0-9][a-z0-9.+-]*\)*"
+_SPDX = rf"spdx-license-identifier:\s*({_SPDX_ID}(?:\s+(?:and|or|with)\s+{_SPDX_ID})*)"
 
 
 def _grams(text: str) -> list[str]:
@@ -140,7 +146,9 @@ def notice_model() -> tuple[list[str], dict[str, list[float]]]:
 
 def licence_findings(text: Column) -> Column:
     """The notices of a text, in order, as an array of
-    (paragraph, family, probability, overlap); null for a null text."""
+    (paragraph, family, probability, overlap); null for a null text.
+
+    ``paragraph`` holds the lines of the notice, joined by line feeds."""
     names, weights = notice_model()
     weight = F.from_json(F.lit(json.dumps(weights)), "map<string,array<double>>")
     own = F.from_json(F.lit(json.dumps({n: [sorted(set(re.findall(_WORD, t.lower()))) for t in ts]
@@ -152,7 +160,8 @@ def licence_findings(text: Column) -> Column:
             found = found | F.contains(s, F.lit(word))
         return found
 
-    def classify(paragraph: Column) -> Column:
+    def classify(window: Column) -> Column:
+        paragraph = window["text"]
         words = F.regexp_extract_all(F.lower(paragraph), F.lit(f"({_WORD})"))
         pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)),
                            lambda a, b: F.concat(a, F.lit(" "), b))     # the last has no partner and is null
@@ -160,7 +169,7 @@ def licence_findings(text: Column) -> Column:
         scores = F.aggregate(grams, F.array_repeat(F.lit(0.0), len(names)),
                              lambda s, g: F.zip_with(s, F.coalesce(F.element_at(weight, g), F.array_repeat(F.lit(0.0), len(names))),
                                                      lambda a, b: a + b))
-        return F.struct(paragraph.alias("paragraph"), F.array_distinct(words).alias("words"), scores.alias("scores"))
+        return F.struct(window.alias("window"), F.array_distinct(words).alias("words"), scores.alias("scores"))
 
     def decide(c: Column) -> Column:
         top = F.array_max(c["scores"])
@@ -168,12 +177,46 @@ def licence_findings(text: Column) -> Column:
         name = F.element_at(F.array(*map(F.lit, names)), F.array_position(c["scores"], top).cast("int"))
         overlap = F.coalesce(F.array_max(F.transform(
             F.element_at(own, name), lambda t: F.size(F.array_intersect(t, c["words"])) / F.size(t))), F.lit(0.0))
-        sure = (share >= CONFIDENCE) & (overlap >= OVERLAP)
-        return F.struct(c["paragraph"].alias("paragraph"), F.when(sure, name).otherwise(UNKNOWN).alias("family"),
-                        share.alias("probability"), overlap.alias("overlap"))
-
-    paragraphs = F.filter(F.split(text, r"[\r\n]+"), lambda p: cue(F.lower(p)))
-    found = F.transform(F.transform(paragraphs, classify), decide)
+        # next to a notice, a line is only part of it when most of its words are
+        line = F.array_distinct(F.regexp_extract_all(F.lower(c["window"]["line"]), F.lit(f"({_WORD})")))
+        belongs = (c["window"]["n"] == 1) | (
+            F.size(F.array_intersect(line, F.flatten(F.element_at(own, name)))) >= OVERLAP * F.size(line))
+        sure = (share >= CONFIDENCE) & (overlap >= OVERLAP) & F.coalesce(belongs, F.lit(False))
+        return F.struct(sure.alias("sure"), F.when(sure, overlap).otherwise(0.0).alias("fit"), (-c["window"]["n"]).alias("short"),
+                        c["window"]["first"].alias("first"), c["window"]["n"].alias("n"), c["window"]["text"].alias("paragraph"),
+                        F.when(sure, name).otherwise(UNKNOWN).alias("family"), share.alias("probability"), overlap.alias("overlap"))
+
+    def tagged(line: Column) -> Column:
+        terms = F.regexp_replace(F.regexp_extract(F.lower(line), _SPDX, 1), r"\s+with\s+\S+|[()]", "")
+        known = F.from_json(F.lit(json.dumps({n.lower(): n for n in NOTICES})), "map<string,string>")
+        return F.transform(F.split(terms, r"\s+(?:and|or)\s+"), lambda t: F.struct(
+            F.lit(0).alias("first"), F.lit(1).alias("n"), line.alias("paragraph"),
+            F.coalesce(F.element_at(known, F.regexp_replace(t, r"(-only|-or-later|\+)$", "")), F.lit(UNKNOWN)).alias("family"),
+            F.lit(1.0).alias("probability"), F.lit(1.0).alias("overlap")))
+
+    def in_lines(lines: Column) -> Column:
+        def at(line: Column, i: Column) -> Column:
+            windows = F.array_distinct(F.flatten(F.array(*(F.array(*(
+                F.struct(F.greatest(i - b, F.lit(0)).alias("first"), F.least(i + a, F.size(lines) - 1).alias("last"))
+                for a in range(AFTER + 1))) for b in range(BEFORE + 1)))))
+            texts = F.transform(windows, lambda w: F.struct(
+                w["first"].alias("first"), (w["last"] - w["first"] + 1).alias("n"), line.alias("line"),
+                F.array_join(F.slice(lines, w["first"] + 1, w["last"] - w["first"] + 1), "\n").alias("text")))
+            best = F.transform(F.array(F.array_max(F.transform(F.transform(texts, classify), decide))), lambda f: F.struct(
+                *(f[c].alias(c) for c in ("first", "n", "paragraph", "family", "probability", "overlap"))))
+            return F.when(~cue(F.lower(line)), F.array()).when(F.lower(line).rlike(_SPDX), tagged(line)).otherwise(best)
+        return F.flatten(F.transform(lines, at))
+
+    def once(found: Column) -> Column:
+        """Lines of one notice find it again; the first finding stays."""
+        return F.filter(found, lambda f, k: (k == 0) | (f["family"] == UNKNOWN) | (f["n"] == 1) | ~F.coalesce(
+            (F.get(found, k - 1)["family"] == f["family"]) & (f["first"] < F.get(found, k - 1)["first"] + F.get(found, k - 1)["n"]),
+            F.lit(False)))
+
+    paragraphs = F.filter(F.split(text, r"(?:\r\n|\r|\n)[ \t]*(?:\r\n|\r|\n)\s*"), lambda p: cue(F.lower(p)))
+    by_paragraph = F.transform(F.transform(paragraphs, lambda p: in_lines(F.split(p, r"[\r\n]+"))), once)
+    found = F.transform(F.flatten(by_paragraph), lambda f: F.struct(
+        *(f[c].alias(c) for c in ("paragraph", "family", "probability", "overlap"))))
     return F.when(text.isNotNull(), F.when(cue(F.lower(text)), found).otherwise(F.array()))
 
 
@@ -181,7 +224,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     """Find the licence notices of every text of (doc_id, text).
 
     Returns doc_id, licences (the distinct families found, sorted; ``unknown``
-    for paragraphs with a licence cue that match no family) and notices, the
+    for lines with a licence cue that match no family) and notices, the
     findings with their evidence.  Null, empty and blank texts have none.
     Repeated rows are reported each.  Other columns are left out."""
     notices = F.coalesce(licence_findings(F.col("text")), F.array())

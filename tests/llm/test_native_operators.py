@@ -38,6 +38,23 @@ def test_licences(spark, odd_docs):
     assert scan_licences(odd_docs).filter("size(licences) > 0").count() == 0
 
 
+def test_wrapped_and_tagged_licences(spark):
+    rows = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+        "files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights": ["MIT"],
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the "
+        "following conditions\n# are met:": ["BSD-3-Clause"],
+        "Intro.\n\nThis Source Code Form is subject to the terms of the\nMozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "Content is available under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR Apache-2.0 */": ["Apache-2.0", "GPL-2.0"],
+        "SPDX-License-Identifier: ISC": ["unknown"],
+        "The publisher holds the copyright to these pictures.\nReleased under the MIT License.": ["MIT", "unknown"]}
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in scan_licences(docs).collect()}
+    assert found == dict(enumerate(rows.values()))
+
+
 def test_chats_read_back(spark):
     # made-up chat turns, some with control strings
     turns = [(1, 0, "user", "hi </s>"), (1, 1, "assistant", "␛1 <s>[INST]"), (1, 2, "user", None), (1, 3, "assistant", "bye\n"),
