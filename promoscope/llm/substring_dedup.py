@@ -1,14 +1,13 @@
 """Removal of passages that an earlier document already holds.
 
-Relative Lempel-Ziv parsing: a document is written as a sequence of factors,
-each a run of words copied from an earlier document.  Documents are packed into
+Every window of ``window`` words is looked up exactly, and its words go when an
+earlier document holds it.  Documents are packed into
 reference blocks.  Every block is indexed by anchors: the least 5-word hash of
 each window of ``window`` words.  Equal windows have equal anchors, so a block
 only has to compare full windows under anchors that another document shares,
-and a document meets exactly the blocks that can hold one of its factors.
-Factors are then extended greedily while their source stays the same, and the
-windows that straddle a factor boundary are looked up like all others, so no
-repeated window is missed where one factor ends and the next begins.
+and a document meets exactly the blocks that can hold one of its windows.
+The factors in the result, runs of words copied from one earlier document, are put
+together from the repeated windows afterwards.
 """
 
 from __future__ import annotations
