@@ -1,8 +1,8 @@
 """The operators of this subpackage over a folder of tables.
 
 Each function takes (spark, data_dir) and reads whole tables: ``documents``
-(doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality) and
-``embeddings`` (vec_id, embedding).
+(doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
+``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from promoscope.llm.jaccard_join import near_duplicate_groups
 from promoscope.llm.language_id import fit_language_model, identify_languages
+from promoscope.llm.lexical_search import build_index, search
 from promoscope.llm.licence_notices import scan_licences
 from promoscope.llm.mtree_search import top_inner_products
+from promoscope.llm.packing import pack_documents
 from promoscope.llm.pieces import encode_texts
+from promoscope.llm.source_divergence import audit_sources
 from promoscope.llm.source_mixing import mix_sources
 from promoscope.llm.substring_dedup import remove_repeated_passages
 from promoscope.llm.text_quality import fit_quality_model, score_quality
@@ -24,6 +27,7 @@ from promoscope.session import ship_package
 
 GOOD_FROM = 0.3     # quality score from which a text counts as good
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -94,3 +98,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence families that every document names, with the paragraphs that do."""
     return scan_licences(read(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 2048.
+
+    The rank file is in the folder that the environment variable TOKENIZER_DIR names."""
+    return pack_documents(read(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS), 2048)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far sources differ from each other, and the terms that set each apart from its language."""
+    return audit_sources(read(spark, data_dir, "documents"), 30, 50)
+
+
+def passages_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match every benchmark text best."""
+    return search(build_index(read(spark, data_dir, "documents")), read(spark, data_dir, "benchmark"), 10)

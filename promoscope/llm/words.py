@@ -19,21 +19,20 @@ _BYTES[SEPARATORS] = 0
 _LOWER = _BYTES.copy()
 _LOWER[65:91] = _BYTES[97:123]
 _STEP = 0x9E3779B97F4A7C15
-_STEP_INVERSE = pow(_STEP, -1, 2**64)
+_CHUNK = 1 << 20
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[SEPARATORS] = False
-_powers: dict[int, np.ndarray] = {}
 
 
-def _power_table(base: int, n: int) -> np.ndarray:
-    """base ** 0 .. base ** (n - 1) modulo 2 ** 64, kept for the next batch."""
-    table = _powers.get(base)
-    if table is None or len(table) < n:
-        table = np.full(max(n, 1 << 16), base, dtype=np.uint64)
-        table[0] = 1
-        np.multiply.accumulate(table, out=table)
-        _powers[base] = table
-    return table[:n]
+def _power_table(base: int) -> np.ndarray:
+    """base ** 0 .. base ** (_CHUNK - 1) modulo 2 ** 64."""
+    table = np.full(_CHUNK, base, dtype=np.uint64)
+    table[0] = 1
+    np.multiply.accumulate(table, out=table)
+    return table
+
+
+_POWERS, _INVERSES = _power_table(_STEP), _power_table(pow(_STEP, -1, 2**64))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -68,25 +67,41 @@ class Words:
     bounds: np.ndarray   # words of text i are bounds[i]:bounds[i + 1]
 
 
+def byte_runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the longest runs of bytes that the table ``inside`` allows, within each text."""
+    allowed = np.zeros(len(data) + 2, dtype=bool)
+    allowed[1:-1] = inside[data]
+    starts_at = allowed[1:-1] & ~allowed[:-2]
+    ends_at = allowed[1:-1] & ~allowed[2:]
+    edges = offsets[1:-1]
+    edges = edges[(edges > 0) & (edges < len(data))]
+    starts_at[edges] |= allowed[1:-1][edges]      # a run never goes on into the next text
+    ends_at[edges - 1] |= allowed[1:-1][edges - 1]
+    return np.flatnonzero(starts_at), np.flatnonzero(ends_at) + 1
+
+
+def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A polynomial hash of every run, computed chunk by chunk, so that long texts need no long tables."""
+    out = np.zeros(len(starts), dtype=np.uint64)
+    for at in range(0, len(data), _CHUNK):
+        first, last = np.searchsorted(ends, at, "right"), np.searchsorted(starts, at + _CHUNK)
+        if first == last:
+            continue
+        terms = values[data[at:at + _CHUNK]]
+        terms *= _POWERS[:len(terms)]
+        begins = np.maximum(starts[first:last] - at, 0)
+        sums = np.add.reduceat(terms, begins) * _INVERSES[begins]
+        if starts[first] < at:                     # goes on from the chunk before
+            sums[0] *= np.uint64(pow(_STEP, int(at - starts[first]), 2**64))
+        out[first:last] += sums
+    return out
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Hash every word of every text; ``lower`` folds A-Z to a-z first."""
     data, offsets = text_bytes(texts)
-    inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = _IS_WORD[data]
-    starts_at = inside[1:-1] & ~inside[:-2]
-    ends_at = inside[1:-1] & ~inside[2:]
-    edges = offsets[1:-1]
-    edges = edges[(edges > 0) & (edges < len(data))]
-    starts_at[edges] |= inside[1:-1][edges]      # a word never runs on into the next text
-    ends_at[edges - 1] |= inside[1:-1][edges - 1]
-    starts, ends = np.flatnonzero(starts_at), np.flatnonzero(ends_at) + 1
-    if len(starts):
-        terms = (_LOWER if lower else _BYTES)[data]
-        terms *= _power_table(_STEP, len(data))
-        hashes = np.add.reduceat(terms, starts) * _power_table(_STEP_INVERSE, len(data))[starts]
-        hashes = mix(hashes + (ends - starts).astype(np.uint64))
-    else:
-        hashes = np.zeros(0, dtype=np.uint64)
+    starts, ends = byte_runs(data, offsets, _IS_WORD)
+    hashes = mix(_hash_runs(data, starts, ends, _LOWER if lower else _BYTES) + (ends - starts).astype(np.uint64))
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
