@@ -61,7 +61,7 @@ class QualityModel:
     mean: np.ndarray
     scale: np.ndarray
     weights: list[np.ndarray]
-    prior: float
+    prior: float | None
 
     def score(self, features: np.ndarray) -> np.ndarray:
         w, b, v, c = self.weights
@@ -69,9 +69,31 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(z[:, 0], -30, 30)))
 
 
-def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, batch: int = 512,
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 7) -> float:
+    """The share of good texts among the unlabelled ones, from both kinds alone.
+
+    A classifier learns to tell trusted from unlabelled texts on one half of each.
+    On the other half, unlabelled texts score above a threshold at least as often
+    as their good part does, and that part scores like the trusted texts.  So the
+    ratio of the two rates is an upper bound at every threshold; the lowest ratio,
+    with a margin for chance, comes closest."""
+    halves = np.random.default_rng(seed)
+    p, u = halves.permutation(positive), halves.permutation(unlabelled)
+    if min(len(p), len(u)) < 4:
+        return 0.5
+    model = train(p[::2], u[::2], None)
+    p, u = np.sort(model.score(p[1::2])), np.sort(model.score(u[1::2]))
+    above_p, above_u = 1 - np.searchsorted(p, p) / len(p), 1 - np.searchsorted(u, p) / len(u)
+    margin = np.sqrt(np.log(20) / (2 * len(p))) + np.sqrt(np.log(20) / (2 * len(u)))
+    best = np.argmin((above_u + margin) / above_p)
+    return float(np.clip(above_u[best] / above_p[best], 0.02, 0.98))
+
+
+def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None, steps: int = 1500, batch: int = 512,
           hidden: int = 24, rate: float = 0.003, decay: float = 1e-3, seed: int = 5) -> QualityModel:
-    """Minimise prior * R(positive, good) + max(0, R(unlabelled, bad) - prior * R(positive, bad))."""
+    """Minimise prior * R(positive, good) + max(0, R(unlabelled, bad) - prior * R(positive, bad)).
+
+    Without a prior, learn to tell the two kinds apart."""
     rng = np.random.default_rng(seed)
     both = np.concatenate([positive, unlabelled])
     model = QualityModel(both.mean(0), both.std(0) + 0.02, [
@@ -86,8 +108,9 @@ def train(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int
         z = (h @ v + c)[:, 0]
         s = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         bad = np.logaddexp(0, z)                        # logistic loss of calling a text bad
-        rest = bad[batch:].mean() - prior * bad[:batch].mean()
-        if rest >= 0:
+        if prior is None:
+            d = np.concatenate([s[:batch] - 1, s[batch:]]) / batch
+        elif bad[batch:].mean() >= prior * bad[:batch].mean():
             d = np.concatenate([prior * (s[:batch] - 1) - prior * s[:batch], s[batch:]]) / batch
         else:                                           # the rest can't be negative: it counts as zero
             d = np.concatenate([prior * (s[:batch] - 1), np.zeros(batch)]) / batch
@@ -118,15 +141,14 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 6000) ->
 
     Texts with label 1 are the trusted ones; all of ``docs`` count as
     unlabelled.  Up to about ``sample`` texts of either kind are used.  The
-    class prior is the share of label 1 among all labels given, kept between
-    0.02 and 0.98.  Without a trusted text there is no model."""
-    counts = labels.filter("quality is not null").agg(F.avg(F.col("quality").cast("double"))).first()[0]
+    share of good texts among the unlabelled ones is estimated from the same
+    texts; other labels play no part.  Without a trusted text there is no model."""
     good = labels.filter("quality = 1").select("doc_id").distinct()
     positive = _sample(docs.join(good, "doc_id", "left_semi"), sample)
     unlabelled = _sample(docs, sample)
     if not len(positive) or not len(unlabelled):
         return None
-    return train(positive, unlabelled, float(np.clip(counts, 0.02, 0.98)))
+    return train(positive, unlabelled, estimate_prior(positive, unlabelled))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, keep: bool = False) -> DataFrame:

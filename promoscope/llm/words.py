@@ -92,7 +92,7 @@ def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: n
         begins = np.maximum(starts[first:last] - at, 0)
         sums = np.add.reduceat(terms, begins) * _INVERSES[begins]
         if starts[first] < at:                     # goes on from the chunk before
-            sums[0] *= np.uint64(pow(_STEP, int(at - starts[first]), 2**64))
+            sums[:1] *= np.uint64(pow(_STEP, int(at - starts[first]), 2**64))
         out[first:last] += sums
     return out
 

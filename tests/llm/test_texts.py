@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from promoscope.llm.language_id import fit_language_model, identify_languages
 from promoscope.llm.order_minhash import fingerprint, likeness
 from promoscope.llm.pieces import encode_texts
 from promoscope.llm.squeezed import expand, squeeze
-from promoscope.llm.text_quality import fit_quality_model, score_quality
+from promoscope.llm.text_quality import FEATURES, estimate_prior, fit_quality_model, score_quality
+from promoscope.llm.words import split_words
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -55,7 +58,8 @@ def test_languages_without_training_rows(no_docs, odd_docs):
 
 
 def test_quality_of_held_out_texts(spark, odd_docs, no_docs):
-    good = [(i, f"The {i} small houses stood near the old river, and people {i % 7} walked there. " * (1 + i % 5), 1) for i in range(240)]
+    good = [(i, f"The {i} small houses stood near the old river, and people {i % 7} walked there. " * (1 + i % 4), 1) for i in range(240)]
+    # lengths don't depend on the fold: trusted texts have to be typical of good ones
     bad = [(1000 + i, f"BUY### now{i}$$$ %%%{i} !!!! " * (2 + i % 9), 0) for i in range(60)]
     rows = spark.createDataFrame(good + bad, "doc_id long, text string, quality int")
     docs, labels = rows.drop("quality"), rows.select("doc_id", "quality")
@@ -70,3 +74,17 @@ def test_quality_of_held_out_texts(spark, odd_docs, no_docs):
 
 def test_squeezed_texts_come_back(odd_docs):
     assert odd_docs.select("text", squeeze("text").alias("s")).filter(~F.col("text").eqNullSafe(expand("s"))).count() == 0
+
+
+def test_share_of_good_texts_is_estimated_without_bad_labels():
+    rng = np.random.default_rng(1)
+    for share in (0.3, 0.6, 0.9):
+        good, bad = rng.normal(0, 0.1, (2000, FEATURES)), rng.normal(0.3, 0.1, (2000, FEATURES))
+        mixed = np.concatenate([good[1000:1000 + int(1000 * share)], bad[:1000 - int(1000 * share)]])
+        assert abs(estimate_prior(good[:1000], mixed) - share) < 0.1
+
+
+def test_long_words_hash_like_short_ones():
+    text = "a" * 2_500_000 + " b" + "c" * 1_200_000
+    long, rest = split_words(pa.array(["x " + text, text])), split_words(pa.array([text]))
+    assert long.hashes[1:3].tolist() == long.hashes[3:].tolist() == rest.hashes.tolist() and len(set(rest.hashes.tolist())) == 2
