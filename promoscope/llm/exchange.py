@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promoscope.session import run_folder
@@ -25,6 +25,15 @@ from promoscope.session import run_folder
 BLOCK_BYTES = 2 << 20
 BUCKET_KEYS = 1 << 20
 REQUEST = "block long, bucket int, keys binary, vals binary"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand Python workers a few megabytes at a time, unless the session sets a size.
+
+    Spark's default of 64 MB would put dozens of blocks into a worker that works on one."""
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(4 * BLOCK_BYTES))
 
 
 def pack_blocks(docs: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -34,6 +43,7 @@ def pack_blocks(docs: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFr
     table fixes which document is in which block, so a lost executor cannot
     change it."""
     spark = docs.sparkSession
+    limit_batches(spark)
     path = run_folder(spark, label)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

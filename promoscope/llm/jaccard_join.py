@@ -39,6 +39,7 @@ from promoscope.session import run_folder
 SETS = ("doc_id long, n_shingles long, set_hash binary, n_alone long, "
         "prefix array<long>, positions array<int>, shared binary")
 PART_SETS, PART_SHINGLES = 256, 1 << 18     # limits of a part of a group
+MOST_SENT = 100_000
 SLAB = 8192                                 # shingles that are compared at a time
 
 
@@ -183,14 +184,15 @@ def _count_links(groups: DataFrame, sets: DataFrame, threshold: int) -> DataFram
     return dealt.filter("n <= 2").select("set_hash", "n_shingles", (F.col("n") - 1).alias("n_links")).unionByName(larger)
 
 
-def near_duplicate_groups(docs: DataFrame, threshold: int = 75, k: int = 5) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, threshold: int = 75, k: int = 5, count_links: bool = True) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``threshold`` percent.
 
     Words are runs of characters other than white space, with A-Z lower-cased;
     a set holds the distinct runs of ``k`` words, or the whole sequence where a
     text has fewer words.  Returns one row per distinct non-null doc_id:
     doc_id, n_shingles, n_links (how many other distinct sets are that similar to
-    its own; copies of one set count once) and component_id, the smallest doc_id that links can reach.
+    its own; copies of one set count once; left out without ``count_links``) and component_id,
+    the smallest doc_id that links can reach.
 
     Null, empty and blank texts have no shingles and are linked with nothing.
     Rows that repeat a doc_id count as one document with the largest of their
@@ -204,7 +206,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 75, k: int = 5) -> D
 
     # copies of one set: the smallest doc_id stands for all
     able = described.filter("shared is not null")
-    copies = able.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"))
+    able.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).write.parquet(f"{folder}/copies")
+    copies = spark.read.parquet(f"{folder}/copies")
     (able.join(copies.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
      .select("doc_id", "set_hash", "n_shingles", "n_alone", "prefix", "positions", "shared").write.parquet(f"{folder}/distinct"))
     sets = spark.read.parquet(f"{folder}/distinct")
@@ -257,9 +260,19 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 75, k: int = 5) -> D
 
     final = connected_components(between.select("a", "b"))
     classes = (copies.join(final.withColumnRenamed("node", "first"), "first", "left")
-               .join(_count_links(final, sets, threshold), ["set_hash", "n_shingles"], "left")
-               .select("set_hash", "n_shingles", F.coalesce("component", "first").alias("component"), "n_links"))
-    return (described.select("doc_id", "n_shingles", "set_hash")
-            .join(classes, ["set_hash", "n_shingles"], "left")
-            .groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.max(F.coalesce("n_links", F.lit(0))).alias("n_links"),
-                                   F.min(F.coalesce("component", "doc_id")).alias("component_id")))
+               .select("set_hash", "n_shingles", "n", F.coalesce("component", "first").alias("component")))
+    if count_links:
+        classes = classes.join(_count_links(final, sets, threshold), ["set_hash", "n_shingles"], "left")
+    classes.write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes")
+
+    # copies of a frequent set would meet in one task, so their class is sent to them; MOST_SENT classes at most
+    rows, key = described.select("doc_id", "n_shingles", "set_hash"), ["set_hash", "n_shingles"]
+    many = max(1000, (classes.agg(F.sum("n")).first()[0] or 0) // MOST_SENT)
+    often = F.broadcast(classes.filter(F.col("n") > many))
+    found = (rows.filter("n_shingles > 0").join(often.select(*key), key, "left_anti").join(classes.filter(F.col("n") <= many), key, "left")
+             .unionByName(rows.join(often, key))
+             .unionByName(rows.filter("n_shingles = 0"), allowMissingColumns=True))
+    links = [F.max(F.coalesce("n_links", F.lit(0))).alias("n_links")] if count_links else []
+    return found.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), *links,
+                                       F.min(F.coalesce("component", "doc_id")).alias("component_id"))

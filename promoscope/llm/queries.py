@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promoscope.llm.exchange import limit_batches
 from promoscope.llm.jaccard_join import near_duplicate_groups
 from promoscope.llm.language_id import fit_language_model, identify_languages
 from promoscope.llm.lexical_search import build_index, search
@@ -32,6 +33,7 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     ship_package(spark)
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
