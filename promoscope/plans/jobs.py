@@ -99,7 +99,7 @@ def promo_mart(spark: SparkSession, data_dir: str, frame: str = "rows",
     wh = _wh(spark, warehouse, "promo_mart")
     marts = RetailMarts(spark, data_dir, warehouse=wh)
     table = wh.by_week("promo")
-    table.write(marts.promo_table(frame), incremental.PROMO_CLUSTER, replace_all=True)
+    table.replace(marts.promo_table(frame), incremental.PROMO_CLUSTER)
     return table.read()
 
 
@@ -130,11 +130,16 @@ def refresh_promotions(spark: SparkSession, data_dir: str, warehouse: Warehouse
                        weeks: int = 16) -> DataFrame:
     """Refresh the stored promo table of ``warehouse`` from current sales.
 
-    In a warehouse without a promo table this builds it in full.
+    A given warehouse without a promo table gets it in full.  Without a
+    warehouse, the table is first stored as it was ``weeks`` weeks before the
+    latest sales of each retail group, and then brought up to date.
     """
     wh = _wh(spark, warehouse, "refresh_promotions")
     marts = RetailMarts(spark, data_dir, warehouse=wh)
     sales = wh.stage(marts.sales, "_sales")
+    if warehouse is None:
+        earlier = incremental.earlier_weeks(sales, incremental.group_spans(sales, weeks))
+        incremental.refresh_promotions(wh.by_week("promo"), earlier, marts.stores, marts.retail_weeks)
     return incremental.refresh_promotions(wh.by_week("promo"), sales, marts.stores,
                                           marts.retail_weeks, weeks=weeks)
 
@@ -181,7 +186,7 @@ def upsert_by_keys(spark: SparkSession, data_dir: str, target_before: str = "202
     target = promo_ops.promo_table(sales.filter(F.col("week_end_date") < F.lit(target_before)),
                                    marts.stores, marts.retail_weeks)
     table = wh.by_week("promo")
-    table.write(target, incremental.PROMO_CLUSTER, replace_all=True)
+    table.replace(target, incremental.PROMO_CLUSTER)
     updates = promo_ops.promo_table(sales, marts.stores, marts.retail_weeks).filter(
         F.col("week_end_date") >= F.lit(updates_from))
     staged = wh.stage(updates, "_updates")

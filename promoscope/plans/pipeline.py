@@ -22,25 +22,21 @@ def run_all_marts(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
                   loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     """Load all raw inputs, build every mart, run the checks, count the tables.
 
-    Each layer is written and read back before the next one uses it, so a
-    failure or lost executor costs only the layer being written.  Raw tables
-    are rebuilt (replaced) on every run, so running twice over the same
-    inputs gives the same tables.  Any failing stage fails the run.
+    The ingest jobs fill the raw tables, which are new in every run, so running
+    twice over the same inputs gives the same tables.  Each layer is written and
+    read back before the next one uses it, so a lost executor costs only the layer
+    being written.  A retailer without input, or any other failure, fails the run.
     """
     wh = warehouse or Warehouse.for_run(spark, "run_all_marts")
-    marts = RetailMarts(spark, data_dir, loaded_at)
-    ingest.require_sources(marts.table("report_lines"), BLOCK_REPORTS, "block report")
-
-    # Raw layer: one table per retailer, rebuilt from this run's inputs.
-    raw_block = wh.stage(marts.raw_block, "raw_block_sales")
-    raw_flat = {code: wh.stage(marts.raw_flat[code], ingest.raw_table_name(code))
-                for code in FLAT_EXPORTS}
-    store_rows = wh.stage(marts.store_rows, "raw_store_rows")
-    wh.replace(marts.table("discount_banners").select("discount_banner").distinct(),
-               "discount_banners")
-    wh.replace(marts.retail_weeks, "retail_weeks")
-    marts.using(raw_block=raw_block, raw_flat=raw_flat, store_rows=store_rows,
-                retail_weeks=wh.read("retail_weeks"))
+    raw = Warehouse.for_run(spark, "raw")
+    ingest.ingest_block_reports(spark, data_dir, raw, loaded_at)
+    ingest.ingest_flat_exports(spark, data_dir, raw, loaded_at)
+    ingest.ingest_store_lists(spark, data_dir, raw)
+    ingest.load_lookups(spark, data_dir, wh)
+    marts = RetailMarts(spark, data_dir, loaded_at).using(
+        raw_block=conform.union_all(raw.read(ingest.raw_table_name(code)) for code in BLOCK_REPORTS),
+        raw_flat={code: raw.read(ingest.raw_table_name(code)) for code in FLAT_EXPORTS},
+        store_rows=raw.read(ingest.STORE_ROWS), retail_weeks=wh.read("retail_weeks"))
 
     # Marts.
     typed = wh.stage(marts.typed_sales, "_typed_sales")
@@ -52,7 +48,7 @@ def run_all_marts(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     tables = {name: wh.read(name) for name in ("sales", "stores", "product", "calendar")}
     marts.using(sales=tables["sales"], stores=tables["stores"], product=tables["product"])
     promo = wh.by_week("promo")
-    promo.write(marts.promo, incremental.PROMO_CLUSTER, replace_all=True)
+    promo.replace(marts.promo, incremental.PROMO_CLUSTER)
     tables["promo"] = promo.read()
 
     sales = tables["sales"].select("product", "upc_no", "retail_group")

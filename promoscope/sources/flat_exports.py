@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promoscope.functions.keys import pipe_key
+from promoscope.sources.block_reports import LINE_CSV_OPTIONS, parse_once
+from promoscope.sources.files import read_records
 from promoscope.specs import FlatExportSpec
 
 RAW_FLAT_COLUMNS = ("retail_group", "source_file", "store", "product", "upc", "dollar_sales",
@@ -68,13 +70,10 @@ def read_flat_export(spark: SparkSession, path: str, spec: FlatExportSpec) -> Da
     """Read every ``*.csv`` under ``path`` into the export table shape.
 
     Columns are named by position from the spec, all strings, header skipped;
-    ``source_file`` and ``file_modified`` come from the file metadata.
+    ``source_file`` and ``file_modified`` come from the file metadata.  Quoted
+    fields may run over several lines.
     """
     schema = ", ".join(f"`{name}` string" for name in spec.columns)
-    df = (spark.read.schema(schema)
-          .option("header", True).option("escape", '"').option("pathGlobFilter", "*.csv")
-          .option("recursiveFileLookup", True)
-          .csv(path))
-    return df.select(*spec.columns,
-                     F.col("_metadata.file_modification_time").alias("file_modified"),
-                     F.col("_metadata.file_path").alias("source_file"))
+    rows = read_records(spark, path).filter("line_no > 1 and line != ''")
+    return parse_once(rows, F.from_csv("line", schema, LINE_CSV_OPTIONS), ["file_modified", "source_file"]) \
+        .select(*spec.columns, "file_modified", "source_file")

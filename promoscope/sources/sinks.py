@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from promoscope.session import run_folder
-from promoscope.sources.switched import SwitchedTable
+from promoscope.sources.weekly import WeeklyTable
 
 
 class Warehouse:
@@ -33,9 +33,9 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def by_week(self, name: str) -> SwitchedTable:
+    def by_week(self, name: str) -> WeeklyTable:
         """The table ``name`` that refreshes change week by week."""
-        return SwitchedTable(self.spark, self.path(name), "week_end_date")
+        return WeeklyTable(self.spark, self.path(name), "week_end_date")
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         reader = self.spark.read

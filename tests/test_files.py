@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+import random
 import tempfile
 
-from promoscope.sources.files import read_lines
+from promoscope.sources.files import read_lines, read_records
 from promoscope.sources.flat_exports import read_flat_export
 from promoscope.specs import FLAT_EXPORTS
 
@@ -31,15 +34,45 @@ def test_line_numbers_across_many_splits(spark):
     assert by_file["B_POS_20250101_r00.csv"] == {i + 1: line for i, line in enumerate(lines[:50])}
 
 
+def test_quoted_fields_over_several_lines_at_any_split(spark):
+    # Made-up records: line breaks, doubled quotes and delimiters in quoted fields, quotes in plain ones.
+    rng, folder = random.Random(4), tempfile.mkdtemp(prefix="records-")
+    parts = ["a", "b,c", 'say ""x""', "\n", "\nTime:Week Ending 01-01-25", "", " "]
+    plain = ["5\" nail", "x", "", "12.50", "a b"]
+    expected = {}
+    for name in ("a.csv", "b.csv"):
+        records = [",".join('"' + "".join(rng.choices(parts, k=rng.randint(0, 6))) + '"' if rng.random() < 0.4 else rng.choice(plain)
+                            for _ in range(4)) for _ in range(300)]
+        records.append('x,"never closed, 1\n2,"')
+        records[-1] += '"\n3,4'       # a doubled quote: the field stays open to the end
+        lines = 1
+        for record in records:
+            expected[name, lines] = record
+            lines += record.count("\n") + 1
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write("\n".join(records) + "\n")
+        fields = [row for row in csv.reader(io.StringIO("\n".join(records[:-1]), newline=""))]
+        assert len(fields) == 300       # the same records as another CSV reader finds
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("331", "4000", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = {(os.path.basename(r.source_file), r.line_no): r.line for r in read_records(spark, folder).collect()}
+            assert got == expected, size
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_flat_export_csv_roundtrip(spark):
     folder = tempfile.mkdtemp(prefix="metro-")
     spec = FLAT_EXPORTS["metro"]
     # A made-up metro export with a quoted product name.
     rows = ["Week End Date,Store No,Product,Dollar Sales,Unit Sales,UPC ID,Geography",
             '1/5/2022,000001,"Cola, 2 L",3.00,1,064100000001,Metro Ontario',
-            "01/12/2022,000002,Chips,,2,64100000002,"]
+            '01/12/2022,000002,"Chips\nlarge",,2,64100000002,']
     with open(os.path.join(folder, "metro_weekly_20220105_r00.csv"), "w") as fh:
         fh.write("\n".join(rows) + "\n")
     got = sorted(read_flat_export(spark, folder, spec).collect(), key=lambda r: r["store_no"])
     assert got[0]["product"] == "Cola, 2 L" and got[0]["upc_id"] == "064100000001"
+    assert len(got) == 2 and got[1]["product"] == "Chips\nlarge"
     assert got[1]["dollar_sales"] is None and got[1]["geography"] is None

@@ -12,7 +12,7 @@ from promoscope.operators import incremental
 from promoscope.operators import promo as promo_ops
 from promoscope.plans.marts import RetailMarts
 from promoscope.sources.sinks import Warehouse
-from promoscope.sources.switched import SwitchedTable
+from promoscope.sources.weekly import WeeklyTable
 from table_checks import data_root
 
 
@@ -46,21 +46,28 @@ def test_touched_weeks_beyond_the_horizon_are_recomputed(spark):
     assert _diff(got, promo_ops.promo_table(late, stores, weeks)) == (0, 0)
 
 
-def test_a_refresh_stopped_before_the_switch_changes_nothing_and_can_rerun(spark, monkeypatch):
+def _files_by_week(path: str) -> dict[str, list[str]]:
+    return {week: sorted(os.listdir(os.path.join(path, week))) for week in os.listdir(path) if week.startswith("week_end_date=")}
+
+
+def test_a_refresh_stopped_between_two_weeks_ends_right_after_a_rerun(spark, monkeypatch):
     wh, sales, stores, weeks = _inputs(spark, "test-stop")
     first = sales.filter(F.col("week_end_date") <= F.lit(dt.date(2024, 6, 26)))
     late = sales.filter(F.col("week_end_date") <= F.lit(dt.date(2024, 8, 7)))
-    before = incremental.refresh_promotions(wh.by_week("promo"), first, stores, weeks)
+    incremental.refresh_promotions(wh.by_week("promo"), first, stores, weeks)
 
-    def stop(*_args):
+    def stop_half_way(table, staged, cluster_by=()):
+        rows = spark.read.schema(table.schema).parquet(staged).filter(F.col("week_end_date") < F.lit(dt.date(2024, 6, 5)))
+        table._writer(rows, cluster_by).option("partitionOverwriteMode", "dynamic").parquet(table.path)
+        lost = os.path.join(table.path, "week_end_date=2024-06-12")     # taken away, its successor not yet there
+        os.rename(lost, os.path.join(table.path, "_taken"))
         raise InterruptedError
 
     with monkeypatch.context() as patch:
-        # The new folder is written by then; only its row in the log is missing.
-        patch.setattr(SwitchedTable, "_switch", stop)
+        patch.setattr(WeeklyTable, "_put_in_place", stop_half_way)
         with pytest.raises(InterruptedError):
             incremental.refresh_promotions(wh.by_week("promo"), late, stores, weeks)
-    assert _diff(wh.by_week("promo").read(), before) == (0, 0)
+    assert wh.by_week("promo").read(F.col("week_end_date") == F.lit(dt.date(2024, 6, 12))).count() > 0
     got = incremental.refresh_promotions(wh.by_week("promo"), late, stores, weeks)
     assert _diff(got, promo_ops.promo_table(late, stores, weeks)) == (0, 0)
 
@@ -72,12 +79,13 @@ def test_a_group_that_stopped_delivering_does_not_widen_the_rewrite(spark):
                         | (F.col("week_end_date") <= F.lit(dt.date(2023, 6, 28))))
     table = wh.by_week("promo")
     incremental.refresh_promotions(table, kept, stores, weeks)
-    old = dict(table._folders)
+    old = _files_by_week(table.path)
     got = incremental.refresh_promotions(table, kept, stores, weeks)
     assert _diff(got, promo_ops.promo_table(kept, stores, weeks)) == (0, 0)
-    between = [d for d in old if dt.date(2023, 7, 5) <= d <= dt.date(2024, 6, 26)]
-    assert between and all(table._folders[d] == old[d] for d in between)
-    assert table._folders[max(old)] != old[max(old)]
+    new = _files_by_week(table.path)
+    between = [w for w in old if "2023-07-05" <= w[-10:] <= "2024-06-26"]
+    assert between and all(new[w] == old[w] for w in between)
+    assert new[max(old)] != old[max(old)]
 
 
 def test_upsert_replaces_matching_keys_with_null_safe_match(spark):
@@ -86,7 +94,7 @@ def test_upsert_replaces_matching_keys_with_null_safe_match(spark):
     schema = "retail_group string, banner string, upc_no string, week_end_date date, v int"
     target = spark.createDataFrame([("G", None, "u", d1, 1), ("G", "B", "u", d1, 2),
                                     ("G", "B", "u", d2, 3)], schema)
-    wh.by_week("t").write(target, ["banner"])
+    wh.by_week("t").replace(target, ["banner"])
     updates = spark.createDataFrame([("G", None, "u", d1, 10), ("G", "C", "u", d1, 20)], schema)
     keys = ("retail_group", "banner", "upc_no", "week_end_date")
     for _ in range(2):
@@ -97,24 +105,28 @@ def test_upsert_replaces_matching_keys_with_null_safe_match(spark):
                               ("B", str(d2), 3)], key=repr)
 
 
-def test_upsert_takes_over_the_columns_of_the_updates(spark):
+@pytest.mark.parametrize("new_type, new_value, old_value", [("long", 7, 2), ("string", "7", "2")])
+def test_upsert_takes_over_the_columns_of_the_updates(spark, new_type, new_value, old_value):
     wh = Warehouse.for_run(spark, "test-columns")
     d1, d2 = dt.date(2024, 1, 3), dt.date(2024, 1, 10)
     table = wh.by_week("t")
-    table.write(spark.createDataFrame([("a", d1, 1, "x"), ("b", d2, 2, "y")],
-                                      "k string, week_end_date date, v int, gone string"))
-    incremental.upsert(table, spark.createDataFrame([("a", d1, "7", 0.5)],
-                                                    "k string, week_end_date date, v string, new double"),
+    table.replace(spark.createDataFrame([("a", d1, 1, "x"), ("b", d2, 2, "y")],
+                                        "k string, week_end_date date, v int, gone string"))
+    before = _files_by_week(table.path)
+    incremental.upsert(table, spark.createDataFrame([("a", d1, new_value, 0.5)],
+                                                    f"k string, week_end_date date, v {new_type}, new double"),
                        ("k", "week_end_date"))
     got = wh.by_week("t").read().orderBy("k")
     assert got.columns == ["k", "week_end_date", "v", "new"]
-    assert [tuple(r) for r in got.collect()] == [("a", d1, "7", 0.5), ("b", d2, "2", None)]
+    assert [tuple(r) for r in got.collect()] == [("a", d1, new_value, 0.5), ("b", d2, old_value, None)]
+    untouched = "week_end_date=2024-01-10"      # rewritten only where its files can't be read as the new type
+    assert (_files_by_week(table.path)[untouched] == before[untouched]) == (new_type == "long")
 
 
 def test_an_emptied_table_keeps_its_columns(spark):
     wh = Warehouse.for_run(spark, "test-empty")
     rows = spark.createDataFrame([("a", dt.date(2024, 1, 3))], "k string, week_end_date date")
-    wh.by_week("t").write(rows)
-    wh.by_week("t").write(rows.limit(0), replace_all=True)
+    wh.by_week("t").replace(rows)
+    wh.by_week("t").replace(rows.limit(0))
     assert wh.by_week("t").read().columns == ["k", "week_end_date"]
     assert wh.by_week("t").read().count() == 0
