@@ -8,9 +8,11 @@ high enough, and when the window also holds enough words of one of the
 family's notice texts.  Notices that fail either test are reported as unknown.
 SPDX tags name their licences exactly and are read as such.
 
-The model is small and is learned from the notice texts below.  Its weights
-become a literal map, so documents are scored by Spark's own functions in one
-pass without a shuffle.
+The classifier names the licence; its version is read from the notice itself, and
+a version that the licence doesn't have makes the notice unknown.  The model is
+learned from the wordings in ``licence_wordings`` and calibrated on ways to name a
+licence that it didn't learn from.  Its weights become a literal map, so documents
+are scored by Spark's own functions in one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -23,125 +25,82 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# usual wordings of licence notices, by SPDX identifier (or a LicenseRef for what SPDX doesn't list)
-NOTICES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-        "This project is released under the Apache 2.0 license.",
-        "Distributed under the terms of the Apache License 2.0."],
-    "MIT": [
-        "Released under the MIT License.",
-        "This project is licensed under the terms of the MIT license.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction.",
-        "Licensed under the MIT License. See LICENSE for details."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-        "Released under the GPL version 3 license.",
-        "Licensed under GPLv3."],
-    "GPL-2.0": [
-        "This work is licensed under the GNU General Public License, version 2.",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License.",
-        "Licensed under GPLv2."],
-    "LGPL-3.0": [
-        "This library is licensed under the GNU Lesser General Public License, version 3.",
-        "Released under the LGPL license."],
-    "AGPL-3.0": [
-        "Licensed under the GNU Affero General Public License, version 3.",
-        "Released under the AGPL license."],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
-        "Released under the BSD 3-Clause License.",
-        "Use of this source code is governed by a BSD-style license."],
-    "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "Licensed under the Mozilla Public License 2.0."],
-    "CC-BY-4.0": [
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": [
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-        "Licensed under CC BY-SA 4.0.",
-        "Text is available under the Creative Commons Attribution-ShareAlike License."],
-    "CC-BY-NC-4.0": [
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "Licensed under CC BY-NC 4.0."],
-    "CC0-1.0": [
-        "This work has been dedicated to the public domain under the Creative Commons CC0 1.0 Universal license.",
-        "Licensed under CC0 1.0."],
-    "LicenseRef-All-Rights-Reserved": [
-        "All rights reserved.",
-        "Copyright 2019 the authors. All rights reserved.",
-        "No part of this work may be reproduced without permission. All rights reserved."],
-}
+from promoscope.llm.licence_wordings import NAMES, OTHER_NAMES, OTHERS, PARAGRAPHS, SENTENCES, VERSIONS
+
 UNKNOWN = "unknown"
-# paragraphs with the same cue words that are no notice of these licences
-OTHERS = [
-    "You need a driving license to rent a car.", "The license plate was found in the river.",
-    "The restaurant lost its liquor license in June.", "License fees are due at the end of the year.",
-    "This software is licensed under a commercial license agreement.", "Please read the license agreement before use.",
-    "He is a licensed electrician in this town.", "The copyright office is closed on public holidays.",
-    "A fishing license is required for every person.", "Licensed under terms that the owner sets out in a contract.",
-    "Published under a proprietary license.", "The publisher holds the copyright to this work.",
-    "This work is protected by copyright law.", "Copyright notices must be kept in every copy.",
-]
 # a notice holds at least one of these
 CUES = ("licen", "copyright", "gpl", "redistribut", "permission is hereby", "public domain", "rights reserved",
-        "creative commons", "cc by", "cc-by", "cc0", "mozilla public")
+        "creative commons", "cc by", "cc-by", "cc0", "mozilla public", "eclipse public", "waived all copyright")
+_VERSION = (r"(?:version|v|licen[cs]e|gpl|gplv|apache|mpl|epl|cc0|attribution|sharealike|noncommercial|noderivatives|noderivs|by|sa|nc|nd)"
+            r"[\s,.(/-]*(?:version|v\.?)?\s*(\d(?:\.\d)?)(?!\.?\d)(?!-clause)")
 _WORD = "[a-z0-9.+]*[a-z0-9+]"
-CONFIDENCE, OVERLAP = 0.6, 0.6
+CONFIDENCE, OVERLAP = 0.5, 0.6
 BEFORE, AFTER = 1, 5    # neighbouring lines that may belong to a notice
 _SPDX_ID = r"\(*[a-z0-9][a-z0-9.+-]*\)*"
 _SPDX = rf"spdx-license-identifier:\s*({_SPDX_ID}(?:\s+(?:and|or|with)\s+{_SPDX_ID})*)"
 
 
+def _words(text: str) -> list[str]:
+    return re.findall(_WORD, re.sub(r"plv(\d)", r"pl v\1", text.lower()))
+
+
+def _word_columns(text: Column) -> Column:
+    """``_words`` as a column: GPLv3 and the like are two words."""
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), r"plv(\d)", "pl v$1"), F.lit(f"({_WORD})"))
+
+
 def _grams(text: str) -> list[str]:
-    words = re.findall(_WORD, text.lower())
+    words = _words(text)
     return sorted({*words, *(" ".join(p) for p in zip(words, words[1:]))})
 
 
 @lru_cache(maxsize=1)
 def notice_model() -> tuple[list[str], dict[str, list[float]]]:
-    """Class names and the weight of each word n-gram for each class.
+    """Licence names and the weight of each word n-gram for each of them.
 
-    Each notice also teaches with some words missing.  The weights are then
-    divided by the temperature that fits the probabilities best to notices with
-    other words missing."""
-    names = [*NOTICES, UNKNOWN]
+    Every third way to name a licence is kept back.  The weights are divided by the
+    temperature that fits the probabilities best to those sentences."""
+    names = [*NAMES, UNKNOWN]
     rng = np.random.default_rng(3)
-
-    def examples(copies: int) -> list[tuple[str, int]]:
-        out = []
-        for i, texts in enumerate([*NOTICES.values(), OTHERS]):
-            for text in texts:
-                out.append((text, i))
-                words = text.split()
-                for _ in range(copies):
-                    out.append((" ".join(w for w in words if rng.random() > 0.15), i))
-        return out
-
-    known, held = examples(8), examples(4)
+    known, held, prose = [], [], " ".join(OTHERS).split()
+    for i, name in enumerate(names):
+        for j, called in enumerate(NAMES.get(name, OTHER_NAMES)):
+            for k, sentence in enumerate(SENTENCES):
+                version = ["", " ", " version ", " v", ", Version "][(j + k) % 5]
+                if version:
+                    version += VERSIONS.get(name, [""])[k % len(VERSIONS.get(name, [""]))]
+                (held if k % 3 == 1 else known).append((sentence.format(called + version), i))
+        for text in PARAGRAPHS.get(name, OTHERS if name == UNKNOWN else []):
+            words = text.split()
+            known += [(text, i)] * 4 + [(" ".join(w for w in words if rng.random() > 0.2), i) for _ in range(8)]
+            for at in range(0, len(words) - 10, 8):     # wrapped lines
+                known.append((" ".join(words[at:at + 12]), i))
     column = {g: j for j, g in enumerate(sorted({g for text, _ in known for g in _grams(text)}))}
+    # notices stand among other words, which say nothing about a licence
+    known += [(f"{' '.join(rng.choice(prose, before))} {text} {' '.join(rng.choice(prose, 8 - before))}", i)
+              for text, i in known if i < len(NAMES) for before in (2, 7)]
 
     def table(rows: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
-        x = np.zeros((len(rows), len(column) + 1))
+        x = np.zeros((len(rows), len(column) + 1), np.float32)
         x[:, -1] = 1
         for r, (text, _) in enumerate(rows):
             x[r, [column[g] for g in _grams(text) if g in column]] = 1
-        return x, np.eye(len(names))[[i for _, i in rows]]
+        return x, np.eye(len(names), dtype=np.float32)[[i for _, i in rows]]
 
     def softmax(z: np.ndarray) -> np.ndarray:
         e = np.exp(z - z.max(axis=1, keepdims=True))
         return e / e.sum(axis=1, keepdims=True)
 
     (x, y), (hx, hy) = table(known), table(held)
-    w, balance = np.zeros((x.shape[1], len(names))), (1 / y.sum(0))[y.argmax(1)][:, None] * len(y) / len(names)
-    for _ in range(400):
-        w -= 0.3 * (x.T @ (balance * (softmax(x @ w) - y)) / len(y) + 1e-4 * w)
+    w, balance = np.zeros((x.shape[1], len(names)), np.float32), (1 / y.sum(0))[y.argmax(1)][:, None] * len(y) / len(names)
+    steepness = np.full_like(w, 1e-8)
+    for _ in range(200):        # rare words take longer steps
+        slope = x.T @ (balance * (softmax(x @ w) - y)) / len(y) + 1e-5 * w
+        steepness += slope**2
+        w -= 0.1 * slope / np.sqrt(steepness)
     heat = min(np.geomspace(0.1, 3, 30), key=lambda t: -np.log((softmax(hx @ w / t) * hy).sum(1) + 1e-12).mean())
     w /= heat
-    return names, {g: w[j].round(4).tolist() for g, j in [*column.items(), ("", len(column))]}
+    return names, {g: w[j].astype(float).round(3).tolist() for g, j in [*column.items(), ("", len(column))]}
 
 
 def licence_findings(text: Column) -> Column:
@@ -151,8 +110,16 @@ def licence_findings(text: Column) -> Column:
     ``paragraph`` holds the lines of the notice, joined by line feeds."""
     names, weights = notice_model()
     weight = F.from_json(F.lit(json.dumps(weights)), "map<string,array<double>>")
-    own = F.from_json(F.lit(json.dumps({n: [sorted(set(re.findall(_WORD, t.lower()))) for t in ts]
-                                        for n, ts in NOTICES.items()})), "map<string,array<array<string>>>")
+    def lookup(values: dict, kind: str) -> Column:
+        return F.from_json(F.lit(json.dumps(values)), f"map<string,{kind}>")
+
+    def words_of(texts: list[str]) -> list[list[str]]:
+        return [sorted(set(_words(t))) for t in texts]
+
+    called = lookup({n: words_of(ts) for n, ts in NAMES.items()}, "array<array<string>>")
+    worded = lookup({n: words_of(PARAGRAPHS.get(n, [])) for n in NAMES}, "array<array<string>>")
+    usual = sorted({w for t in words_of(SENTENCES) for w in t})
+    versions = lookup(VERSIONS, "array<string>")
 
     def cue(s: Column) -> Column:
         found = F.lit(False)
@@ -162,7 +129,7 @@ def licence_findings(text: Column) -> Column:
 
     def classify(window: Column) -> Column:
         paragraph = window["text"]
-        words = F.regexp_extract_all(F.lower(paragraph), F.lit(f"({_WORD})"))
+        words = _word_columns(paragraph)
         pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)),
                            lambda a, b: F.concat(a, F.lit(" "), b))     # the last has no partner and is null
         grams = F.concat(F.array(F.lit("")), F.array_distinct(F.concat(words, F.array_compact(pairs))))
@@ -175,20 +142,26 @@ def licence_findings(text: Column) -> Column:
         top = F.array_max(c["scores"])
         share = 1 / F.aggregate(c["scores"], F.lit(0.0), lambda s, x: s + F.exp(x - top))
         name = F.element_at(F.array(*map(F.lit, names)), F.array_position(c["scores"], top).cast("int"))
-        overlap = F.coalesce(F.array_max(F.transform(
-            F.element_at(own, name), lambda t: F.size(F.array_intersect(t, c["words"])) / F.size(t))), F.lit(0.0))
+        named = F.exists(F.element_at(called, name), lambda t: F.size(F.array_except(t, c["words"])) == 0)
+        overlap = F.coalesce(F.greatest(named.cast("double"), F.array_max(F.transform(
+            F.element_at(worded, name), lambda t: F.size(F.array_intersect(t, c["words"])) / F.size(t)))), F.lit(0.0))
         # next to a notice, a line is only part of it when most of its words are
-        line = F.array_distinct(F.regexp_extract_all(F.lower(c["window"]["line"]), F.lit(f"({_WORD})")))
-        belongs = (c["window"]["n"] == 1) | (
-            F.size(F.array_intersect(line, F.flatten(F.element_at(own, name)))) >= OVERLAP * F.size(line))
-        sure = (share >= CONFIDENCE) & (overlap >= OVERLAP) & F.coalesce(belongs, F.lit(False))
+        line = F.array_distinct(_word_columns(c["window"]["line"]))
+        own = F.concat(F.flatten(F.element_at(called, name)), F.flatten(F.element_at(worded, name)), F.array(*map(F.lit, usual)))
+        belongs = (c["window"]["n"] == 1) | (F.size(F.array_intersect(line, own)) >= OVERLAP * F.size(line))
+        said = F.regexp_extract(F.lower(c["window"]["text"]), _VERSION, 1)
+        said = F.when(F.length(said) == 1, F.concat(said, F.lit(".0"))).otherwise(said)
+        has = F.element_at(versions, name)
+        exact = F.when(has.isNull(), name).when(said == "", F.concat(name, F.lit("-"), F.element_at(has, 1))) \
+            .when(F.array_contains(has, said), F.concat(name, F.lit("-"), said))
+        sure = (share >= CONFIDENCE) & (overlap >= OVERLAP) & F.coalesce(belongs, F.lit(False)) & exact.isNotNull()
         return F.struct(sure.alias("sure"), F.when(sure, overlap).otherwise(0.0).alias("fit"), (-c["window"]["n"]).alias("short"),
                         c["window"]["first"].alias("first"), c["window"]["n"].alias("n"), c["window"]["text"].alias("paragraph"),
-                        F.when(sure, name).otherwise(UNKNOWN).alias("family"), share.alias("probability"), overlap.alias("overlap"))
+                        F.when(sure, exact).otherwise(UNKNOWN).alias("family"), share.alias("probability"), overlap.alias("overlap"))
 
     def tagged(line: Column) -> Column:
         terms = F.regexp_replace(F.regexp_extract(F.lower(line), _SPDX, 1), r"\s+with\s+\S+|[()]", "")
-        known = F.from_json(F.lit(json.dumps({n.lower(): n for n in NOTICES})), "map<string,string>")
+        known = F.from_json(F.lit(json.dumps({i.lower(): i for n in NAMES for i in ([f"{n}-{v}" for v in VERSIONS[n]] if n in VERSIONS else [n])})), "map<string,string>")
         return F.transform(F.split(terms, r"\s+(?:and|or)\s+"), lambda t: F.struct(
             F.lit(0).alias("first"), F.lit(1).alias("n"), line.alias("paragraph"),
             F.coalesce(F.element_at(known, F.regexp_replace(t, r"(-only|-or-later|\+)$", "")), F.lit(UNKNOWN)).alias("family"),

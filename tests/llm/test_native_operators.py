@@ -38,6 +38,62 @@ def test_licences(spark, odd_docs):
     assert scan_licences(odd_docs).filter("size(licences) > 0").count() == 0
 
 
+# Notices in words that the model hasn't learned from
+NOTICES = {
+    "Released under the BSD 2-Clause License.": "BSD-2-Clause",
+    "This library may be used under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+    "Released under the GPL version 2 license.": "GPL-2.0",
+    "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+    "Licensed under the Apache License, Version 1.1.": "Apache-1.1",
+    "Code released under the MIT license": "MIT",
+    "This package is distributed under an Apache 2.0 license": "Apache-2.0",
+    "Content is available under CC BY-SA 3.0 unless noted otherwise.": "CC-BY-SA-3.0",
+    "All images on this page are licensed CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+    "Photos: Creative Commons Attribution-NoDerivs 2.0": "CC-BY-ND-2.0",
+    "Mozilla Public License 2.0 applies.": "MPL-2.0",
+    "See the Eclipse Public License v2.0 for the terms.": "EPL-2.0",
+    "Dual use is possible; the server part is AGPLv3.": "AGPL-3.0",
+    "You may copy this program under GPLv2": "GPL-2.0",
+    "License: GPL v3 or later": "GPL-3.0",
+    "License :: OSI Approved :: MIT License": "MIT",
+    "License :: OSI Approved :: Apache Software License": "Apache-2.0",
+    "MIT licensed, contributions are welcome": "MIT",
+    "The code is under the 3-clause BSD license.": "BSD-3-Clause",
+    "Distributed under the new BSD license": "BSD-3-Clause",
+    "This data set is dedicated to the public domain under CC0 1.0": "CC0-1.0",
+    "This is free and unencumbered software released into the public domain.": "Unlicense",
+    "Copyright (c) 2020 Example Inc. All rights reserved.": "LicenseRef-All-Rights-Reserved",
+    "Licensed under the ISC license": "ISC",
+    "Except where noted, our articles carry a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+    "Licensed under the Elastic License 2.0": "unknown",
+    "Licensed under the Apache License, Version 7.3": "unknown",
+    "The taxi company sold its license to a rival": "unknown",
+    "Our licensed guides know every trail": "unknown",
+    "Copyright rules differ between countries": "unknown",
+}
+# The usual header of a source file
+HEADER = """/* Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ *
+ * Unless required by applicable law or agreed to in writing, software
+ * distributed under the License is distributed on an "AS IS" BASIS,
+ * WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+ * See the License for the specific language governing permissions and
+ * limitations under the License.
+ */"""
+
+
+def test_notices_in_other_words(spark):
+    texts = [*NOTICES, HEADER]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {texts[r.doc_id]: r.licences for r in scan_licences(docs).collect()}
+    expected = {text: [licence] for text, licence in NOTICES.items()} | {HEADER: ["Apache-2.0"]}
+    assert {t: f for t, f in found.items() if f != expected[t]} == {}
+
+
 def test_wrapped_and_tagged_licences(spark):
     rows = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
@@ -48,7 +104,7 @@ def test_wrapped_and_tagged_licences(spark):
         "Content is available under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
         "// SPDX-License-Identifier: MIT": ["MIT"],
         "/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR Apache-2.0 */": ["Apache-2.0", "GPL-2.0"],
-        "SPDX-License-Identifier: ISC": ["unknown"],
+        "SPDX-License-Identifier: ISC": ["ISC"], "SPDX-License-Identifier: Zlib": ["unknown"],
         "The publisher holds the copyright to these pictures.\nReleased under the MIT License.": ["MIT", "unknown"]}
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     found = {r.doc_id: r.licences for r in scan_licences(docs).collect()}
