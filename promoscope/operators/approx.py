@@ -53,3 +53,21 @@ def promo_price_quantiles(promo: DataFrame, by: Sequence[str] = ("retail_group",
     q = F.percentile_approx("avg_price", [0.5, 0.9], accuracy)
     return (rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select(*by, "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+def weekly_distribution(sales: DataFrame, precision: int = 16) -> DataFrame:
+    """One summary per retail group and week: a sketch of the points of distribution that sold.
+
+    Sketches of 2^16 cells merge without loss; their standard error is 0.4%, and
+    counts below a few thousand are exact."""
+    sold = F.when(F.col("unit_sales") > 0, F.col("pod"))
+    return (sales.filter("week_end_date is not null").groupBy("retail_group", "week_end_date")
+            .agg(F.hll_sketch_agg(sold, precision).alias("pods")))
+
+
+def distribution_by_period(weekly: DataFrame) -> DataFrame:
+    """Points of distribution per month, quarter and year, from weekly summaries alone."""
+    grains = F.array(*(F.struct(F.lit(g).alias("grain"), F.trunc("week_end_date", g).alias("period_start")) for g in ("month", "quarter", "year")))
+    return (weekly.select("retail_group", "week_end_date", "pods", F.inline(grains))
+            .groupBy("retail_group", "grain", "period_start")
+            .agg(F.count_distinct("week_end_date").alias("weeks"), F.hll_sketch_estimate(F.hll_union_agg("pods")).alias("pods_estimate")))

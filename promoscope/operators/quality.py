@@ -141,14 +141,41 @@ def check_recency(df: DataFrame, field: str, as_of, interval_days: int,
             .filter(F.col("most_recent").isNull() | (F.col("most_recent") < F.col("threshold"))))
 
 
+def _with_neighbour(df: DataFrame, name: str, column: str, ties: Sequence[str], group_by: Sequence[str], following: bool) -> DataFrame:
+    """Add ``column`` of the next or previous row by (column, *ties) as ``name``.
+
+    Without groups, rows are dealt into ranges of ``column``, so that no task orders
+    the whole table, and each range hands its nearest value on to the one beside it."""
+    pick = F.lead if following else F.lag
+    if group_by:
+        return df.withColumn(name, pick(column).over(Window.partitionBy(*group_by).orderBy(column, *ties)))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / parts for i in range(1, parts)]
+    borders = (df.agg(F.percentile_approx(column, shares)).first()[0] if shares else None) or []
+    ranges = F.lit(0)
+    if borders:
+        ranges = F.size(F.filter(F.array(*(F.lit(b) for b in sorted(set(borders)))), lambda b: b < F.col(column)))
+    dealt = df.withColumn("_range", ranges)
+    # one row for each range
+    edges = dealt.groupBy("_range").agg((F.min if following else F.max)(column).alias("_edge"))
+    beside = edges.select("_range", pick("_edge").over(Window.orderBy("_range")).alias("_beside"))
+    order = Window.partitionBy("_range").orderBy(column, *ties)
+    return (dealt.withColumn("_alone", pick(F.lit(True)).over(order).isNull()).withColumn(name, pick(column).over(order))
+            .join(F.broadcast(beside), "_range")
+            .withColumn(name, F.when(F.col("_alone"), F.col("_beside")).otherwise(F.col(name)))
+            .select(*df.columns, name))
+
+
 def check_sequential(df: DataFrame, column: str, interval: int = 1,
-                     group_by: Sequence[str] = ()) -> DataFrame:
-    """Rows whose ``column`` is not the previous row's plus ``interval``."""
-    w = Window.partitionBy(*group_by).orderBy(column)
-    prev = F.lag(column).over(w)
-    return (df.withColumn(f"previous_{column}", prev)
-            .filter(F.col(f"previous_{column}").isNotNull()
-                    & (F.col(column) != F.col(f"previous_{column}") + F.lit(interval))))
+                     group_by: Sequence[str] = (), datepart: str | None = None) -> DataFrame:
+    """Rows whose ``column`` is not the previous row's plus ``interval``.
+
+    With ``datepart`` (such as day, week or month) the interval counts these."""
+    before = f"previous_{column}"
+    expected = F.col(before) + F.lit(interval) if datepart is None else \
+        F.timestamp_add(datepart.upper(), F.lit(interval), F.col(before).cast("timestamp"))
+    return (_with_neighbour(df, before, column, (), group_by, following=False)
+            .filter(F.col(before).isNotNull() & (F.col(column) != expected)))
 
 
 def check_exclusive_ranges(df: DataFrame, lower: str, upper: str,
@@ -160,13 +187,11 @@ def check_exclusive_ranges(df: DataFrame, lower: str, upper: str,
     ``gaps`` compares the upper bound with the next lower bound: ``allowed``
     needs ``<=``, ``not_allowed`` needs ``=``, ``required`` needs ``<``.
     """
-    w = Window.partitionBy(*partition_by).orderBy(lower, upper)
-    nxt = F.lead(lower).over(w)
     lo, hi, nl = F.col(lower), F.col(upper), F.col("next_lower_bound")
     inverted = (lo > hi) if zero_length_range_allowed else (lo >= hi)
     follows = {"allowed": hi <= nl, "not_allowed": hi == nl, "required": hi < nl}[gaps]
     bad = lo.isNull() | hi.isNull() | inverted | (nl.isNotNull() & ~follows)
-    return df.withColumn("next_lower_bound", nxt).filter(F.coalesce(bad, F.lit(True)))
+    return _with_neighbour(df, "next_lower_bound", lower, (upper,), partition_by, following=True).filter(F.coalesce(bad, F.lit(True)))
 
 
 def _full_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promoscope.functions.money import round_amount, to_micros
-from promoscope.operators import assortment, promo_history, reports, restatements
+from promoscope.operators import approx, assortment, promo_history, reports, restatements
 from promoscope.operators import promo as promo_ops
 from promoscope.plans.jobs import promo_mart
 from promoscope.plans.marts import RetailMarts, marts_over
@@ -118,3 +118,16 @@ def publish_dashboard(spark: SparkSession, data_dir: str, warehouse: Warehouse |
         counts.append(stored.agg(F.count("*").alias("rows"), dollars.alias("d"))
                       .select(F.lit(name).alias("report"), "rows", round_amount(F.col("d")).alias("total_sales")))
     return reduce(DataFrame.unionByName, counts)
+
+
+def dashboard_totals(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Promotion totals at nine levels of area and period that add up."""
+    marts = marts_over(spark, data_dir, warehouse)
+    return reports.dashboard_totals(marts.promo, marts.retail_weeks)
+
+
+def distribution_by_period(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Points of distribution per month, quarter and year; stores the weekly summaries that they come from."""
+    wh = warehouse or Warehouse.for_run(spark, "distribution_by_period")
+    weekly = approx.weekly_distribution(marts_over(spark, data_dir, warehouse).sales)
+    return approx.distribution_by_period(wh.stage(weekly, "weekly_distribution"))
