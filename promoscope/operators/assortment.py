@@ -126,3 +126,26 @@ def leading_brands(sales: DataFrame, product: DataFrame, k: int = 5, condition:
     return (per_brand.withColumn("share", F.when(total != 0, F.col("d").cast("double") / total)).withColumn("rank", best)
             .filter(F.col("brand").isNotNull() & (F.col("rank") <= k))
             .select("category", "rank", "brand", round_amount(F.col("d")).alias("dollar_sales"), "share"))
+
+
+def lost_distribution(sales: DataFrame, k: int = 100, weeks: int = 13) -> DataFrame:
+    """The ``k`` store-product pairs with the highest sales that have stopped selling.
+
+    A pair is lost when it sold in the ``weeks`` weeks before the retail group's latest
+    ``weeks`` and not since, while its store still sells something else.  Sales are
+    reduced to one row per pair before pairs and stores meet.
+    """
+    latest = sales.groupBy("retail_group").agg(F.max("week_end_date").alias("latest"))     # one row for each retail group
+    age = F.datediff("latest", "week_end_date")
+    recent, sold = age < 7 * weeks, F.coalesce(F.col("unit_sales") > 0, F.lit(False))
+    pairs = (sales.dropna(subset=["unique_store_id", "upc_int"]).join(F.broadcast(latest), "retail_group")
+             .filter(age < 14 * weeks).groupBy("retail_group", "unique_store_id", "upc_int")
+             .agg(F.max(recent & sold).alias("sells"), F.sum(F.when(~recent, _dollars())).alias("d"),
+                  F.sum(F.when(~recent, F.col("unit_sales"))).alias("lost_units"),
+                  F.max(F.when(sold, F.col("week_end_date"))).alias("last_sold")))
+    open_stores = pairs.filter("sells").select("retail_group", "unique_store_id").distinct()
+    order = [F.desc("d"), F.col("unique_store_id"), F.col("upc_int")]
+    top = (pairs.filter("not sells and lost_units > 0").join(open_stores, ["retail_group", "unique_store_id"], "left_semi")
+           .withColumn("d", F.round(F.col("d") / 10_000).cast("long")).orderBy(*order).limit(k))
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "retail_group", "unique_store_id", "upc_int",
+                      "last_sold", (F.col("d") / 100).alias("lost_sales"), "lost_units")

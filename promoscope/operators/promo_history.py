@@ -70,6 +70,12 @@ def promo_revisions(published: DataFrame, current: DataFrame) -> DataFrame:
         (_zero(F.col("r_unit_sales")) - _zero(F.col("unit_sales"))).alias("unit_change"))
 
 
+def with_earlier_flag(promo: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Promo rows with the flag that another promo table has for them (``was_promo_week``)."""
+    flags = earlier.select(*[F.col(c).alias(f"r_{c}") for c in PROMO_KEY], F.col("is_promo_week").alias("was_promo_week"))
+    return promo.join(flags, _same(promo, flags, PROMO_KEY), "left").select(*PROMO_COLUMNS, "was_promo_week")
+
+
 def category_promo_readout(promo: DataFrame, product: DataFrame) -> DataFrame:
     """Promotion sales and depth of discounts per retail group and product category.
 

@@ -57,6 +57,23 @@ def restated_values(typed: DataFrame) -> DataFrame:
                     (F.col("_last.u") - F.col("_first.u")).alias("unit_change")))
 
 
+REPORTED = ("retail_group", "store_id", "upc_int", "week_end_date")    # what a sales row is about
+
+
+def _checked(typed: DataFrame) -> DataFrame:
+    """Sales rows with a complete key, and whether they come from the latest file about it (``valid``)."""
+    rows = typed.filter(F.col("reject_reason").isNull()).dropna(subset=["store_id", "upc_int", "week_end_date"])
+    latest = F.max(F.struct("file_modified", "source_file")).over(Window.partitionBy(*REPORTED))
+    return rows.withColumn("valid", F.struct("file_modified", "source_file").eqNullSafe(latest))
+
+
+def valid_sales(typed: DataFrame) -> DataFrame:
+    """Sales without restated and repeated rows: each store, UPC and week as its latest file reports it."""
+    return (_checked(typed).filter("valid")
+            .select(*REPORTED, "unique_store_id", "upc_no", "product", "dollar_sales", "unit_sales", "promo_type").distinct()
+            .drop("promo_type"))
+
+
 def double_counted_sales(typed: DataFrame) -> DataFrame:
     """Per retail group and week, sales as loaded and as valid.
 
@@ -64,13 +81,8 @@ def double_counted_sales(typed: DataFrame) -> DataFrame:
     valid, and equal ones among them count once.  Rows are shuffled by store,
     UPC and week, of which any file holds only a few.
     """
-    key = ("retail_group", "store_id", "upc_int", "week_end_date")
-    rows = typed.filter(F.col("reject_reason").isNull()).dropna(subset=["store_id", "upc_int", "week_end_date"])
-    latest = F.max(F.struct("file_modified", "source_file")).over(Window.partitionBy(*key))
     zero = F.lit(0).cast("long")
-    distinct = (rows.select(*key, F.struct("file_modified", "source_file").eqNullSafe(latest).alias("valid"), "product",
-                            "upc_no", "dollar_sales", "unit_sales", "promo_type")
-                .groupBy(*key, "valid", "product", "upc_no", "dollar_sales", "unit_sales", "promo_type")
+    distinct = (_checked(typed).groupBy(*REPORTED, "valid", "product", "upc_no", "dollar_sales", "unit_sales", "promo_type")
                 .agg(F.count("*").alias("n"))
                 .withColumn("d", F.coalesce(to_micros(F.col("dollar_sales")), zero))
                 .withColumn("u", F.coalesce("unit_sales", zero)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promoscope.functions.money import round_amount, to_micros
-from promoscope.operators import approx, assortment, promo_history, reports, restatements
+from promoscope.operators import approx, assortment, incremental, promo_effects, promo_history, reports, restatements
 from promoscope.operators import promo as promo_ops
 from promoscope.plans.jobs import promo_mart
 from promoscope.plans.marts import RetailMarts, marts_over
@@ -86,14 +86,18 @@ def promo_revisions(spark: SparkSession, data_dir: str, published_at="2025-07-01
     """
     wh = warehouse or Warehouse.for_run(spark, "promo_revisions")
     marts = RetailMarts(spark, data_dir)
-    rows = marts.typed_sales.filter("reject_reason is null").select(
-        "unique_store_id", "upc_no", "product", "week_end_date", "dollar_sales", "unit_sales", "file_modified")
-    sales, stores = wh.stage(rows, "_dated_sales"), wh.stage(marts.stores, "_stores")
+    sales, stores = _dated_sales(marts, wh), wh.stage(marts.stores, "_stores")
     before = sales.filter(F.col("file_modified") < F.lit(published_at).cast("timestamp"))
     return promo_history.promo_revisions(promo_ops.promo_table(before, stores, marts.retail_weeks),
                                          promo_ops.promo_table(sales, stores, marts.retail_weeks))
 
 
+def _dated_sales(marts: RetailMarts, wh: Warehouse) -> DataFrame:
+    """Sales with the time of the file that they came from, parsed and stored once."""
+    return wh.stage(marts.typed_sales.filter("reject_reason is null").select(
+        "unique_store_id", "upc_no", "product", "week_end_date", "dollar_sales", "unit_sales", "file_modified"), "_dated_sales")
+
+
 def publish_dashboard(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the dashboard's report tables from the stored promo mart.
 
@@ -131,3 +135,61 @@ def distribution_by_period(spark: SparkSession, data_dir: str, warehouse: Wareho
     wh = warehouse or Warehouse.for_run(spark, "distribution_by_period")
     weekly = approx.weekly_distribution(marts_over(spark, data_dir, warehouse).sales)
     return approx.distribution_by_period(wh.stage(weekly, "weekly_distribution"))
+
+
+def spike_driven_promotions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Promotion weeks that owe their flag to one high-priced week."""
+    return promo_effects.spike_driven_promotions(marts_over(spark, data_dir, warehouse).promo)
+
+
+def promo_event_uplift(spark: SparkSession, data_dir: str, n: int = 4, warehouse: Warehouse | None = None) -> DataFrame:
+    """Extra units and dollars of each promotion event over the ``n`` ordinary weeks before it."""
+    return promo_effects.promo_event_uplift(marts_over(spark, data_dir, warehouse).promo, n)
+
+
+def price_elasticity(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Reaction of units to price per retail group and subcategory."""
+    marts = marts_over(spark, data_dir, warehouse)
+    return promo_effects.price_elasticity(marts.promo, marts.product)
+
+
+def promo_clashes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Products that several retailers promote in the same week."""
+    return promo_effects.promo_clashes(marts_over(spark, data_dir, warehouse).promo)
+
+
+def lost_distribution(spark: SparkSession, data_dir: str, k: int = 100, weeks: int = 13,
+                      warehouse: Warehouse | None = None) -> DataFrame:
+    """The ``k`` best-selling store-product pairs that have stopped selling."""
+    return assortment.lost_distribution(marts_over(spark, data_dir, warehouse).sales, k, weeks)
+
+
+def corrected_promotions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The promo table from valid sales only, stored as ``promo_corrected``, beside the flag from all sales."""
+    wh = warehouse or Warehouse.for_run(spark, "corrected_promotions")
+    marts = RetailMarts(spark, data_dir, warehouse=wh)
+    typed = wh.stage(marts.typed_sales.select("reject_reason", "file_modified", "source_file", *restatements.REPORTED, "unique_store_id",
+                                              "upc_no", "product", "dollar_sales", "unit_sales", "promo_type"), "_typed_sales")
+    every = promo_ops.promo_table(typed.filter("reject_reason is null"), marts.stores, marts.retail_weeks)
+    valid = promo_ops.promo_table(restatements.valid_sales(typed), marts.stores, marts.retail_weeks)
+    table = wh.by_week("promo_corrected")
+    table.replace(promo_history.with_earlier_flag(valid, every), incremental.PROMO_CLUSTER)
+    return table.read()
+
+
+def backfill_promotions(spark: SparkSession, data_dir: str, loaded_until="2025-07-01 00:00:00+00:00",
+                        warehouse: Warehouse | None = None) -> DataFrame:
+    """Bring the stored promo table up to date with all files delivered since ``loaded_until``.
+
+    Without a stored table, it is first built from the files before.  Only weeks with
+    new or changed rows are written; returns how many of each there are per week.
+    """
+    wh = warehouse or Warehouse.for_run(spark, "backfill_promotions")
+    marts = RetailMarts(spark, data_dir, warehouse=wh)
+    sales, table = _dated_sales(marts, wh), wh.by_week("promo")
+    arrived = F.col("file_modified") >= F.lit(loaded_until).cast("timestamp")
+    if not table.exists:
+        table.replace(promo_ops.promo_table(sales.filter(~arrived), marts.stores, marts.retail_weeks), incremental.PROMO_CLUSTER)
+    changes = wh.stage(incremental.backfill_changes(table.read(), sales, arrived, marts.stores, marts.retail_weeks), "_changes")
+    incremental.upsert(table, changes.drop("is_new"), promo_ops.PROMO_KEY, incremental.PROMO_CLUSTER)
+    return changes.groupBy("week_end_date").agg(F.count_if("is_new").alias("new_rows"), F.count_if(~F.col("is_new")).alias("changed_rows"))

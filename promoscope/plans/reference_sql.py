@@ -284,6 +284,56 @@ SELECT retail_group, week_end AS week_end_date, e.d::DOUBLE AS loaded_sales, k.d
        k.u::BIGINT AS valid_units, CASE WHEN k.d <> 0 THEN e.d::DOUBLE / k.d::DOUBLE - 1 END AS excess_share
 FROM every e JOIN kept k USING (retail_group, week_end)"""
 
+SPIKE_DRIVEN_PROMOTIONS_SQL = _over_promo("""
+SELECT a.retail_group, a.banner, a.upc_no, a.week_end_date, a.dollar_sales, a.avg_price, a.max_price_14w, s.second AS second_price,
+       s.spike AS spike_week_end
+FROM (SELECT *, row_number() OVER (PARTITION BY retail_group, banner, upc_no ORDER BY week_index) AS n FROM promo) a,
+LATERAL (SELECT (list(b.avg_price ORDER BY b.avg_price DESC))[2] AS second, arg_max(b.week_end_date, b.avg_price) AS spike
+         FROM (SELECT *, row_number() OVER (PARTITION BY retail_group, banner, upc_no ORDER BY week_index) AS n FROM promo) b
+         WHERE b.retail_group = a.retail_group AND b.banner IS NOT DISTINCT FROM a.banner AND b.upc_no IS NOT DISTINCT FROM a.upc_no
+           AND b.n BETWEEN a.n - 13 AND a.n AND b.avg_price IS NOT NULL) s
+WHERE a.is_promo_week AND (s.second IS NULL OR round(a.avg_price * 100)::BIGINT * 100 > round(s.second * 100)::BIGINT * 95)""")
+
+PROMO_EVENT_UPLIFT_SQL = PROMO_EVENTS_SQL.replace("\nSELECT retail_group, banner, upc_no, min(week_end_date)",
+                                                  "\n, events AS (SELECT retail_group, banner, upc_no, min(week_end_date)", 1) + """),
+ordinary AS (SELECT * FROM promo WHERE is_promo_week IS NOT TRUE AND unit_sales IS NOT NULL AND dollar_sales IS NOT NULL),
+matched AS (SELECT e.*, o.unit_sales AS u, o.dollar_sales AS d,
+                   row_number() OVER (PARTITION BY e.retail_group, e.banner, e.upc_no, e.first_week_end ORDER BY o.week_end_date DESC) AS n
+            FROM events e LEFT JOIN ordinary o ON o.retail_group = e.retail_group AND o.banner IS NOT DISTINCT FROM e.banner
+                 AND o.upc_no IS NOT DISTINCT FROM e.upc_no AND o.week_end_date < e.first_week_end)
+SELECT retail_group, banner, upc_no, first_week_end, any_value(weeks) AS weeks, count(u) AS baseline_weeks,
+       round(any_value(unit_sales) - any_value(weeks) * avg(u), 4) AS extra_units,
+       round(any_value(dollar_sales) - any_value(weeks) * avg(d), 4) AS extra_sales
+FROM matched WHERE n <= 4 GROUP BY retail_group, banner, upc_no, first_week_end"""
+
+PRICE_ELASTICITY_SQL = _over_promo("""
+, logs AS (SELECT retail_group, banner, upc_no, ln(avg_price) AS x, ln(unit_sales) AS y FROM promo WHERE avg_price > 0 AND unit_sales > 0),
+moves AS (SELECT *, x - avg(x) OVER s AS dx, y - avg(y) OVER s AS dy, min(x) OVER s <> max(x) OVER s AS moved
+          FROM logs WINDOW s AS (PARTITION BY retail_group, banner, upc_no))
+SELECT retail_group, subcategory, count(DISTINCT (banner, upc_no)) AS series, count(*) AS weeks,
+       sum(dx * dy) FILTER (WHERE moved) / sum(dx * dx) FILTER (WHERE moved) AS elasticity
+FROM moves LEFT JOIN (SELECT upc, min(subcategory) AS subcategory FROM product_master GROUP BY upc) ON upc = upc_no
+GROUP BY retail_group, subcategory""")
+
+PROMO_CLASHES_SQL = _over_promo("""
+SELECT TRY_CAST(upc_no AS BIGINT) AS upc_int, week_end_date, count(DISTINCT retail_group) AS retailers, min(avg_price) AS lowest_price,
+       max(avg_price) AS highest_price, (list(retail_group ORDER BY avg_price, retail_group))[1] AS cheapest, sum(unit_sales)::BIGINT AS unit_sales
+FROM promo WHERE is_promo_week AND upc_no IS NOT NULL GROUP BY ALL HAVING count(DISTINCT retail_group) >= 2""")
+
+LOST_DISTRIBUTION_SQL = _over_sales("""
+, aged AS (SELECT *, max(week_end_date) OVER (PARTITION BY retail_group) - week_end_date AS age FROM sales),
+recent AS (SELECT DISTINCT unique_store_id, upc_int FROM aged
+           WHERE age < 91 AND unit_sales > 0 AND unique_store_id IS NOT NULL AND upc_int IS NOT NULL),
+lost AS (SELECT retail_group, unique_store_id, upc_int, max(week_end_date) FILTER (WHERE unit_sales > 0) AS last_sold,
+                coalesce(sum(dollar_sales::DECIMAL(18, 2)), 0) AS d, sum(unit_sales)::BIGINT AS lost_units
+         FROM aged a WHERE age >= 91 AND age < 182 AND upc_int IS NOT NULL
+           AND unique_store_id IN (SELECT unique_store_id FROM recent)
+           AND NOT EXISTS (SELECT 1 FROM recent r WHERE r.unique_store_id = a.unique_store_id AND r.upc_int = a.upc_int)
+         GROUP BY ALL HAVING sum(unit_sales) > 0)
+SELECT row_number() OVER (ORDER BY d DESC, unique_store_id, upc_int)::INTEGER AS rank, retail_group, unique_store_id, upc_int, last_sold,
+       d::DOUBLE AS lost_sales, lost_units
+FROM lost QUALIFY rank <= 100""")
+
 # Query name -> reference statement, for the queries stated here.
 REFERENCE_SQL = {
     "build_sales_mart": SALES_FACT_SQL,
@@ -313,4 +363,9 @@ REFERENCE_SQL = {
     "promo_calendar_coverage": PROMO_CALENDAR_COVERAGE_SQL,
     "category_promo_readout": CATEGORY_PROMO_READOUT_SQL,
     "double_counted_sales": DOUBLE_COUNTED_SALES_SQL,
+    "spike_driven_promotions": SPIKE_DRIVEN_PROMOTIONS_SQL,
+    "promo_event_uplift": PROMO_EVENT_UPLIFT_SQL,
+    "price_elasticity": PRICE_ELASTICITY_SQL,
+    "promo_clashes": PROMO_CLASHES_SQL,
+    "lost_distribution": LOST_DISTRIBUTION_SQL,
 }

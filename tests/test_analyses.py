@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 from table_checks import assert_same_rows, data_root, duck
 
+from promoscope.operators.restatements import valid_sales
 from promoscope.plans import analyses, jobs, pipeline
 from promoscope.plans.marts import marts_over
 from promoscope.plans.reference_sql import REFERENCE_SQL
 from promoscope.sources.sinks import Warehouse
 
 COMPARED = ["assortment_matrix", "channel_price_gap", "weighted_distribution", "store_reporting_gaps", "leading_brands",
-            "promo_events", "promo_calendar_coverage", "category_promo_readout"]
+            "promo_events", "promo_calendar_coverage", "category_promo_readout", "spike_driven_promotions",
+            "promo_event_uplift", "price_elasticity", "promo_clashes", "lost_distribution"]
 RAW = ("report_lines", "store_list_lines", "fcl_export", "lcl_export", "metro_export")
 
 
@@ -65,3 +68,22 @@ def test_dashboard_totals_agree_and_stay(spark, small, stored):
     first = analyses.publish_dashboard(spark, small, stored).collect()
     assert len({r.total_sales for r in first if r.total_sales is not None}) == 1 and len(first) == 5
     assert analyses.publish_dashboard(spark, small, stored).collect() == first
+
+
+def test_backfilled_table_equals_a_full_build(spark, small, stored):
+    warehouse = Warehouse.for_run(spark, "test-backfill")
+    changes = analyses.backfill_promotions(spark, small, "2025-03-01 00:00:00+00:00", warehouse=warehouse).collect()
+    assert sum(r.new_rows for r in changes) > 0 and sum(r.changed_rows for r in changes) > 0
+    full, filled = marts_over(spark, small, stored).promo, warehouse.by_week("promo").read()
+    assert filled.exceptAll(full.select(*filled.columns)).isEmpty() and filled.count() == full.count()
+    assert analyses.backfill_promotions(spark, small, "2025-03-01 00:00:00+00:00", warehouse=warehouse).isEmpty()
+
+
+def test_corrected_promotions_ignore_a_file_that_is_sent_again(spark):
+    def sold(source_file: str, day: int, dollars: float, week: str = "2025-01-08") -> tuple:
+        return (None, dt.datetime(2025, 2, day), source_file, "g", "1", 7, dt.date.fromisoformat(week), "g|1", "007", "Cola", dollars, 2, None)
+    columns = ("reject_reason string, file_modified timestamp, source_file string, retail_group string, store_id string, upc_int long, week_end_date date, "
+               "unique_store_id string, upc_no string, product string, dollar_sales double, unit_sales long, promo_type string")
+    rows = [sold("a", 1, 4.0), sold("b", 2, 6.0), sold("b", 2, 6.0), sold("a", 1, 5.0, "2025-01-15")]
+    found = [valid_sales(spark.createDataFrame(r, columns)) for r in (rows, [*rows, sold("c", 3, 6.0)])]
+    assert [sorted(r.dollar_sales for r in f.collect()) for f in found] == [[5.0, 6.0]] * 2
