@@ -227,17 +227,38 @@ def check_cardinality(a: DataFrame, column: str, b: DataFrame, field: str) -> Da
             .unionByName(cb.subtract(ca).select(F.lit("b_minus_a").alias("which_diff"), "*")))
 
 
-def check_equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str],
-                   precision: Mapping[str, int] | None = None) -> DataFrame:
-    """Symmetric set difference of ``a`` and ``b`` on ``compare_columns``.
-
-    Columns named in ``precision`` are rounded first; NULLs compare equal.
+def _differing_buckets(a: DataFrame, b: DataFrame, bucket: Column, least: int) -> list[int]:
+    """Buckets in which the checksums over the rows of ``a`` and ``b`` differ: at most one entry each."""
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        checksum = F.xxhash64(F.lit(least), *df.columns)     # apart from the hash that picks the bucket
+        return df.select(bucket.alias("bucket"), (F.shiftright(checksum, 32) * sign).alias("high"),
+                         (checksum.bitwiseAND(F.lit(0xFFFFFFFF)) * sign).alias("low"), F.lit(sign).alias("n"))
+
+    sums = signed(a, 1).unionByName(signed(b, -1)).groupBy("bucket").agg(*[F.sum(c).alias(c) for c in ("high", "low", "n")])
+    return [r["bucket"] for r in sums.filter("high != 0 or low != 0 or n != 0").select("bucket").collect()]
+
+
+def check_equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None = None,
+                   precision: Mapping[str, int] | None = None, exclude_columns: Sequence[str] = (),
+                   buckets: int = 1024) -> DataFrame:
+    """Symmetric set difference of ``a`` and ``b`` on ``compare_columns`` (default: all of ``a``), less ``exclude_columns``.
+
+    Columns named in ``precision`` are rounded first; NULLs compare equal.  Rows are dealt
+    into ``buckets`` by hash and each bucket is summed up in a checksum, so equal tables cost
+    one aggregation and only the rows of buckets that differ are shuffled and compared.
+    Both tables are read twice where they differ, so hand over stored ones.
     """
+    names = [c for c in (compare_columns or a.columns) if c not in exclude_columns]
+
     def proj(df: DataFrame) -> DataFrame:
         return df.select(*[F.round(F.col(c), precision[c]).alias(c)
                            if precision and c in precision else F.col(c)
-                           for c in compare_columns])
+                           for c in names])
     pa, pb = proj(a), proj(b)
+    bucket = F.pmod(F.xxhash64(*names), F.lit(buckets)).cast("int")
+    differing = _differing_buckets(pa, pb, bucket, buckets)
+    if len(differing) < buckets:
+        pa, pb = pa.filter(bucket.isin(differing)), pb.filter(bucket.isin(differing))
     return (pa.subtract(pb).select(F.lit("a_minus_b").alias("which_diff"), "*")
             .unionByName(pb.subtract(pa).select(F.lit("b_minus_a").alias("which_diff"), "*")))
 

@@ -91,6 +91,27 @@ def top_values(df: DataFrame, column: str, max_records: int | None = None,
                          .alias(position_name), column, count_name)
 
 
+def most_frequent_values(df: DataFrame, column: str, k: int, count_name: str = "n", position_name: str = "position",
+                         buckets: int = 1 << 16) -> DataFrame:
+    """``top_values`` with ``k`` positions, for columns with very many different values.
+
+    Values are first counted together, by hash bucket.  No value occurs more often than its
+    bucket has rows, so once ``k`` values of the fullest buckets are counted, buckets with fewer
+    rows than the least of them are left out; only the others' values are shuffled.
+    The result is exact.  ``df`` is read three times, so hand over a stored table.
+    """
+    bucket = F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+    sizes = df.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n")).collect()     # one row for each bucket
+
+    def top_of(chosen: list[int]) -> DataFrame:
+        few = df.sparkSession.createDataFrame([(b,) for b in chosen], "_bucket int")
+        return top_values(df.join(F.broadcast(few), bucket == F.col("_bucket"), "left_semi"), column, k, count_name, position_name)
+
+    fullest = [r["bucket"] for r in sorted(sizes, key=lambda r: -r["n"])[:k]]
+    found, least = top_of(fullest).agg(F.count("*"), F.min(count_name)).first()
+    return top_of([r["bucket"] for r in sizes if found < k or r["n"] >= least])
+
+
 def deduplicate(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """The first row per key under ``order_by`` (NULL keys form their own group)."""
     w = Window.partitionBy(*partition_by).orderBy(*order_by)

@@ -22,7 +22,7 @@ from promoscope.functions.text import blank_to_null as blank_to_null_op
 from promoscope.functions.text import holding_folder, select_except
 from promoscope.operators import approx, calendars, conform, incremental, quality, reports
 from promoscope.operators import promo as promo_ops
-from promoscope.operators.reshape import top_values, union_tables, unpivot_columns
+from promoscope.operators.reshape import most_frequent_values, top_values, union_tables, unpivot_columns
 from promoscope.operators.restatements import latest_per_unique_id, restated_values
 from promoscope.plans.marts import RetailMarts, marts_over
 from promoscope.sources.catalog import register_tables, scan_matching_tables as scan_tables
@@ -444,6 +444,13 @@ def banner_frequency(spark: SparkSession, data_dir: str, k: int | None = None,
     return freq.select("position", "banner", "stores")
 
 
+def most_repeated_keys(spark: SparkSession, data_dir: str, k: int = 20, warehouse: Warehouse | None = None) -> DataFrame:
+    """The ``k`` sales keys (store, UPC and week) that the most raw rows repeat, to trace files that are sent again and again."""
+    wh = _wh(spark, warehouse, "most_repeated_keys")
+    keys = wh.stage(RetailMarts(spark, data_dir).raw_sales.select("unique_id").filter("unique_id is not null"), "_sales_keys")
+    return most_frequent_values(keys, "unique_id", k, count_name="raw_rows")
+
+
 # Data-quality checks --------------------------------------------------------
 
 def not_null_violations(spark: SparkSession, data_dir: str,
@@ -560,11 +567,14 @@ def cardinality_equality(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 
 def table_equality_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    marts = RetailMarts(spark, data_dir)
+    """Promo rows that differ between the row-based and the week-based reference window."""
+    wh = Warehouse.for_run(spark, "table_equality_diff")
+    marts = RetailMarts(spark, data_dir, warehouse=wh)
+    marts.using(weekly=wh.stage(marts.weekly, "_weekly"))
     cols = ["retail_group", "banner", "upc_no", "week_end_date", "pct_off_bucket",
             "max_price_14w"]
-    return quality.check_equality(marts.promo_table("rows"), marts.promo_table("weeks"), cols,
-                                  {"max_price_14w": 2})
+    by_rows, by_weeks = (wh.stage(marts.promo_table(frame).select(*cols), f"_by_{frame}") for frame in ("rows", "weeks"))
+    return quality.check_equality(by_rows, by_weeks, cols, {"max_price_14w": 2})
 
 
 # The declared rule set of the marts.

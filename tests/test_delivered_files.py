@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from promoscope.plans.delivered import DeliveredMarts
 from promoscope.sources.block_reports import parse_block_reports
 from promoscope.sources.files import read_lines
 from promoscope.sources.sinks import Warehouse
@@ -63,3 +64,17 @@ def test_stream_takes_late_files_and_counts_repeated_ones_once(spark, tmp_path):
     _deliver(spark, landing, "exports/lcl/lcl_weekly_20250108_r01.csv", ["000000000001", "000000000002"], 0)   # again
     assert len(run()) == 3
     assert len(run()) == 3      # a restart with nothing new
+
+
+def test_unreadable_store_lists_are_skipped_and_named(spark, tmp_path):
+    folder = tmp_path / "stores" / "pfg"
+    folder.mkdir(parents=True)
+    # made-up store lists: a good one, one in another encoding, one that is damaged on disk
+    (folder / "good.csv").write_text("Store Number,Name\n1,Mont\u00e9e\n", encoding="utf-8-sig")
+    (folder / "other.csv").write_text("Store Number,Name\n2,Mont\u00e9e\n", encoding="utf-16")
+    (folder / "damaged.csv").write_text("Store Number,Name\n" + "3,x\n" * 2000)
+    (folder / ".damaged.csv.crc").write_bytes(b"crc\0" + (512).to_bytes(4, "big") + bytes(4 * 16))
+    marts = DeliveredMarts(spark, str(tmp_path), str(tmp_path))
+    assert sorted(tuple(r) for r in marts.skipped_store_lists.collect()) == [
+        ("stores/pfg/damaged.csv", "read error"), ("stores/pfg/other.csv", "not text")]
+    assert [r.value for r in store_list_long(marts.store_rows).orderBy("column_name").collect()] == ["Mont\u00e9e", "1"]

@@ -41,6 +41,16 @@ def test_union_top_values_and_first_rows(spark):
     assert rows(reshape.deduplicate(values.withColumn("n", F.lit(1)), ["n"], [F.desc("v")]).select("v")) == [("r",)]
 
 
+@pytest.mark.parametrize("buckets", [4, 1 << 16])
+def test_most_frequent_values_are_those_of_a_full_count(spark, buckets):
+    df = spark.range(3000).selectExpr("case when id % 5 = 0 then 'hot' when id % 50 < 3 then null when id % 50 < 8 then concat('w', id % 50) "
+                                      "else concat('r', id) end as v")
+    for k in (1, 3, 40):
+        assert rows(reshape.most_frequent_values(df, "v", k, buckets=buckets), "position") == rows(reshape.top_values(df, "v", k), "position")
+    assert rows(reshape.most_frequent_values(df.filter("v = 'hot'"), "v", 3)) == [(1, "hot", 600)]
+    assert reshape.most_frequent_values(df.limit(0), "v", 3).isEmpty()
+
+
 def test_columns_and_blanks(spark):
     df = spark.createDataFrame([("", " ", 1)], "Name string, other string, n int")
     assert select_except(df, ["NAME"], prefix="p_").columns == ["p_other", "p_n"]

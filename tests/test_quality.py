@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from promoscope.operators import quality as q
 
 
@@ -84,6 +86,17 @@ def test_counts_cardinality_equality(spark):
     assert q.check_equality(fa, fb, ["id", "f"]).count() == 2
 
 
+def test_equality_finds_the_one_changed_row(spark):
+    a = spark.range(5000).selectExpr("id", "id % 7 as v", "'x' as note").withColumn("gone", F.lit(1))
+    b = spark.range(5000).selectExpr("id", "if(id = 4321, -1, id % 7) as v", "'x' as note").withColumn("gone", F.lit(2))
+    assert q.check_equality(a, a).isEmpty()
+    assert q.check_equality(a, b, exclude_columns=["v", "gone"]).isEmpty()
+    found = sorted(tuple(r) for r in q.check_equality(a, b, exclude_columns=["gone"]).collect())
+    assert found == [("a_minus_b", 4321, 2, "x"), ("b_minus_a", 4321, -1, "x")]
+    twice = a.unionAll(a.filter("id < 10"))      # repeated rows make no difference between sets
+    assert q.check_equality(a, twice).isEmpty() and q.check_equality(a.limit(0), a).count() == 5000
+
+
 def test_report_counts_failures_and_rejects_unknown_columns(spark):
     df = _df(spark, [("a", 1.0), ("a", -1.0), (None, None)], "k string, d double")
     rules = [q.Rule("t", "not_null", ("k",)), q.Rule("t", "unique", ("k",)),
