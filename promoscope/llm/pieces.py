@@ -1,14 +1,14 @@
 """SentencePiece encoding that keeps the source position of every piece.
 
-The sentencepiece library normalises a text by longest-prefix matches in the
-model's compiled character map and records which source characters each match
-came from.  ``encode_texts`` returns the piece ids and, for each piece, where
-it ends in the bytes of the original text; a piece starts where the one before
-it ends, so the spans tile the whole text.
-
-Most models for large corpora have an empty character map and no piece that
-runs from one word into the next.  Then every word, with the spaces before it,
-is encoded on its own and remembered, which gives the same pieces much faster.
+A text is normalised by longest-prefix matches in the model's compiled character
+map, which records the source byte of each match.  ``encode_texts`` returns the
+piece ids and, for each piece, where it ends in the bytes of the original text; a
+piece starts where the one before it ends, so the spans tile the whole text.
+
+Most models for large corpora have no piece that runs from one word into the next.
+Then every word of the normalised text, with the spaces before it, is encoded on its
+own and remembered, which gives the same pieces much faster.  Texts of other models go
+through the sentencepiece library's own normalisation and offsets.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from promoscope.llm.character_map import CharacterMap, single_spaces, unpack
+
 SPACE = "▁"     # how pieces write a space
 KEPT_WORDS = 500_000
 _WORD = re.compile(" *[^ ]+| +")
@@ -44,11 +46,17 @@ class Encoder:
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
         rule = spec.normalizer_spec
         inner = (piece.piece.lstrip(SPACE) for piece in spec.pieces)
-        self.by_word = (not rule.precompiled_charsmap and rule.add_dummy_prefix and rule.escape_whitespaces
-                        and not rule.remove_extra_whitespaces and not spec.trainer_spec.treat_whitespace_as_suffix
+        self.by_word = (rule.add_dummy_prefix and rule.escape_whitespaces and not spec.trainer_spec.treat_whitespace_as_suffix
                         and spec.trainer_spec.model_type == spec.trainer_spec.BPE
                         and not any(SPACE in text for text in inner)
                         and not any(piece.type == piece.USER_DEFINED for piece in spec.pieces))
+        self.decode = self.model.decode
+        self.single_spaces = rule.remove_extra_whitespaces
+        self.map = CharacterMap(unpack(rule.precompiled_charsmap)) if rule.precompiled_charsmap else None
+        if self.by_word and (self.map or self.single_spaces):
+            # words are normalised before they reach the model
+            rule.precompiled_charsmap, rule.remove_extra_whitespaces = b"", False
+            self.model = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
         self.end = self.model.eos_id()
         sizes = np.array([1 if self.model.is_byte(i) else len(self.model.id_to_piece(i).replace(SPACE, " ").encode())
                           for i in range(len(self.model))], dtype=np.int64)
@@ -61,8 +69,18 @@ class Encoder:
         self.ids = np.array([self.model.piece_to_id(SPACE)], dtype=np.int32)
         self.starts = np.array([0, 1])
 
+    def normalise(self, text: str) -> tuple[str, np.ndarray | None]:
+        """The text that words are taken from, and the source byte of each of its bytes and its end (None: the same)."""
+        if not self.by_word or not (self.map or self.single_spaces):
+            return text, None
+        text, sources = self.map.apply(text) if self.map else (text, np.arange(len(text.encode()) + 1))
+        if self.single_spaces:
+            text, sources = single_spaces(text, sources)
+            text = text.rstrip(" " + SPACE)
+        return text, sources
+
     def learn(self, texts: list[str]) -> None:
-        """Encode the new words of some texts and remember their ids."""
+        """Encode the new words of some normalised texts and remember their ids."""
         if not self.by_word:
             return
         if len(self.codes) > KEPT_WORDS:
@@ -77,11 +95,10 @@ class Encoder:
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.int32)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])])
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids with the end id, and the byte of the text where each piece ends.
+    def encode(self, text: str, sources: np.ndarray | None, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids with the end id, and the byte of the source, of ``size`` bytes, where each piece ends.
 
-        The text has been through ``learn`` since the last one that wasn't."""
-        size = len(text.encode())
+        Takes what ``normalise`` gives.  The text has been through ``learn`` since the last one that wasn't."""
         if not text:
             ids, ends = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
         elif self.by_word:
@@ -93,6 +110,8 @@ class Encoder:
             ends = np.cumsum(self.sizes[ids]) - 1       # without the space that the model puts first
             if SPACE in text:
                 ends = _source_bytes(text)[ends]
+            if sources is not None:
+                ends = sources[ends]
         else:
             found = self.model.encode_as_offset_mapping(text)
             ids = np.array(found["ids"], dtype=np.int32)
@@ -118,8 +137,8 @@ def encode_texts(docs: DataFrame, model_path: str, decode: bool = True) -> DataF
 
     ``docs`` has doc_id and text.  Returns one row per input row: doc_id, ids,
     ends (byte of the UTF-8 text where each piece ends; the pieces of one
-    character that the model spells in bytes each end at a byte of their own,
-    or all at the character's end under a model with a character map) and
+    character that the model spells in bytes each end at a byte of their own; of the
+    pieces of one replacement, the last has all that was replaced) and
     decoded, the text that the model's own decoder makes of the ids (null unless
     ``decode``).  Null texts are encoded as empty ones.  Other columns are left out.
     """
@@ -132,10 +151,11 @@ def encode_texts(docs: DataFrame, model_path: str, decode: bool = True) -> DataF
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 texts = part.column("text").fill_null("").to_pylist()
-                encoder.learn(texts)
-                found = [encoder.encode(t) for t in texts]
+                normal = [encoder.normalise(t) for t in texts]
+                encoder.learn([t for t, _ in normal])
+                found = [encoder.encode(*n, len(t.encode())) for n, t in zip(normal, texts)]
                 offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _ in found)]), pa.int32())
-                decoded = [encoder.model.decode(ids.tolist()) if decode else None for ids, _ in found]
+                decoded = [encoder.decode(ids.tolist()) if decode else None for ids, _ in found]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"),
                      pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([i for i, _ in found]), pa.int32())),

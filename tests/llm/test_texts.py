@@ -6,8 +6,10 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from promoscope.llm.language_id import fit_language_model, identify_languages
 from promoscope.llm.order_minhash import fingerprint, likeness
@@ -28,6 +30,28 @@ def test_pieces_equal_the_library_and_tile_the_text(odd_docs, odd_rows):
         assert len(r.ends) == len(r.ids) and r.ends == sorted(r.ends) and r.ends[-1] == len(texts[r.doc_id].encode())
 
 
+@pytest.mark.parametrize("single_spaces", [True, False])
+def test_character_map_gives_the_pieces_and_spans_of_the_library(spark, tmp_path, single_spaces):
+    with open(MODEL, "rb") as file:
+        spec = ModelProto.FromString(file.read())
+    rules = ModelProto.FromString(sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto())
+    spec.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+    spec.normalizer_spec.remove_extra_whitespaces = single_spaces
+    path = tmp_path / f"mapped{single_spaces}.model"
+    path.write_bytes(spec.SerializeToString())
+    model = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    texts = ["\uff46\uff55\uff4c\uff4c\u3000width", "cafe\u0301 \ufb01n\tx\n\ny  z ", " \u337f \u00a8 a\u2581 b", "\u1100\u1161\u11a8 \ud83d\ude00".encode("utf-16", "surrogatepass").decode("utf-16"),
+             "\u00ad\x01", "   ", "", None, "e\u0301e\u0301\u0301 1\u20442", "plain text " * 300]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in encode_texts(df, str(path)).collect():
+        text = texts[r.doc_id] or ""
+        assert r.ids == model.encode(text, add_eos=True) and r.decoded == model.decode(r.ids), text
+        whole = model.encode_as_offset_mapping(text)["offsets"]
+        ends = [len(text[:end].encode()) for _, end in whole] + [len(text.encode())]
+        spelled = {i for i, piece in enumerate(r.ids) if model.is_byte(piece)}
+        assert [e for i, e in enumerate(r.ends) if i not in spelled] == [e for i, e in enumerate(ends) if i not in spelled], text
+
+
 def test_fingerprints_follow_edits(spark):
     text = " ".join(f"word{i * i % 97} and{i}" for i in range(300))
     moved = text[len(text) // 2:] + text[:len(text) // 2]
