@@ -63,6 +63,15 @@ def promo_event_uplift(promo: DataFrame, n: int = 4) -> DataFrame:
                          extra("units", 1).alias("extra_units"), extra("cents", 100).alias("extra_sales"))
 
 
+def _series_moves(promo: DataFrame) -> DataFrame:
+    """Per series, how log price moves by itself (``xx``) and with log units (``xy``); NULL where the price stays."""
+    price, units = F.ln("avg_price"), F.ln("unit_sales")
+    moved = F.min("avg_price") != F.max("avg_price")
+    return (promo.filter("avg_price > 0 and unit_sales > 0").groupBy(*SERIES)
+            .agg(F.count("*").alias("n"), F.when(moved, F.covar_pop(price, units) * F.count("*")).alias("xy"),
+                 F.when(moved, F.var_pop(price) * F.count("*")).alias("xx")))
+
+
 def price_elasticity(promo: DataFrame, product: DataFrame) -> DataFrame:
     """How strongly units react to price, per retail group and product subcategory.
 
@@ -70,13 +79,8 @@ def price_elasticity(promo: DataFrame, product: DataFrame) -> DataFrame:
     Series are summed up before the join with ``product``; a UPC with several product
     rows takes its least subcategory.
     """
-    price, units = F.ln("avg_price"), F.ln("unit_sales")
-    moved = F.min("avg_price") != F.max("avg_price")
-    series = (promo.filter("avg_price > 0 and unit_sales > 0").groupBy(*SERIES)
-              .agg(F.count("*").alias("n"), F.when(moved, F.covar_pop(price, units) * F.count("*")).alias("xy"),
-                   F.when(moved, F.var_pop(price) * F.count("*")).alias("xx")))
     names = product.filter(F.col("upc").isNotNull()).groupBy(F.col("upc").alias("upc_no")).agg(F.min("subcategory").alias("subcategory"))
-    return (series.join(names, "upc_no", "left").groupBy("retail_group", "subcategory")
+    return (_series_moves(promo).join(names, "upc_no", "left").groupBy("retail_group", "subcategory")
             .agg(F.count("*").alias("series"), F.sum("n").alias("weeks"), (F.sum("xy") / F.sum("xx")).alias("elasticity")))
 
 
@@ -91,3 +95,26 @@ def promo_clashes(promo: DataFrame) -> DataFrame:
             .agg(F.count("retail_group").alias("retailers"), F.min("low").alias("lowest_price"), F.max("high").alias("highest_price"),
                  F.min(F.struct("low", "retail_group"))["retail_group"].alias("cheapest"), F.sum("units").alias("unit_sales"))
             .filter("retailers >= 2"))
+
+
+def forecast_weekly_units(promo: DataFrame, weeks: int = 8, history: int = PROMO_WINDOW_ROWS - 1) -> DataFrame:
+    """Forecast the units of the ``weeks`` latest weeks from earlier ones and the planned prices (``avg_price``).
+
+    The mean of the last ``history`` earlier rows is scaled by what the planned price makes of
+    demand, with the retail group's price elasticity in the earlier weeks.  Without a
+    planned price the mean stands.  ``promo`` is read several times, so hand over a stored table.
+    """
+    latest = promo.select("week_end_date").distinct().orderBy(F.desc("week_end_date")).limit(weeks)
+    held = F.col("week_end_date") >= F.lit(latest.agg(F.min("week_end_date")).first()[0])
+    slopes = (_series_moves(promo.filter(~held)).groupBy("retail_group")      # one row for each retail group
+              .agg(F.coalesce(F.sum("xy") / F.sum("xx"), F.lit(0.0)).alias("slope")))
+    demand = F.when(F.col("avg_price") > 0, F.pow("avg_price", F.coalesce("slope", F.lit(0.0))))
+    rows = (promo.filter("unit_sales is not null").join(F.broadcast(slopes), "retail_group", "left")
+            .select(*SERIES, "week_index", "week_end_date", "unit_sales", demand.alias("demand"), held.alias("held")).repartition(*SERIES))
+    last = Window.partitionBy(*SERIES, "held").orderBy("week_index").rowsBetween(-(history - 1), Window.currentRow)
+    usual = F.struct(F.avg("unit_sales").over(last).alias("units"), F.avg("demand").over(last).alias("demand"))
+    before = Window.partitionBy(*SERIES).orderBy("week_index")
+    scaled = F.col("usual.units") * F.coalesce(F.col("demand") / F.col("usual.demand"), F.lit(1.0))
+    return (rows.withColumn("usual", usual).withColumn("usual", F.when(~F.col("held"), F.col("usual")))
+            .withColumn("usual", F.last("usual", ignorenulls=True).over(before))
+            .filter("held and usual is not null").select(*SERIES, "week_end_date", "unit_sales", scaled.alias("forecast_units")))

@@ -193,3 +193,10 @@ def backfill_promotions(spark: SparkSession, data_dir: str, loaded_until="2025-0
     changes = wh.stage(incremental.backfill_changes(table.read(), sales, arrived, marts.stores, marts.retail_weeks), "_changes")
     incremental.upsert(table, changes.drop("is_new"), promo_ops.PROMO_KEY, incremental.PROMO_CLUSTER)
     return changes.groupBy("week_end_date").agg(F.count_if("is_new").alias("new_rows"), F.count_if(~F.col("is_new")).alias("changed_rows"))
+
+
+def forecast_weekly_units(spark: SparkSession, data_dir: str, weeks: int = 8, warehouse: Warehouse | None = None) -> DataFrame:
+    """Forecasts for the latest ``weeks`` weeks from the weeks before, beside the units really sold."""
+    wh = warehouse or Warehouse.for_run(spark, "forecast_weekly_units")
+    promo = wh.by_week("promo").read() if wh.by_week("promo").exists else promo_mart(spark, data_dir, warehouse=wh)
+    return promo_effects.forecast_weekly_units(promo, weeks)

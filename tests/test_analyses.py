@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from table_checks import assert_same_rows, data_root, duck
 
+from promoscope.operators.promo_effects import forecast_weekly_units
 from promoscope.operators.restatements import valid_sales
 from promoscope.plans import analyses, jobs, pipeline
 from promoscope.plans.marts import marts_over
@@ -87,3 +88,20 @@ def test_corrected_promotions_ignore_a_file_that_is_sent_again(spark):
     rows = [sold("a", 1, 4.0), sold("b", 2, 6.0), sold("b", 2, 6.0), sold("a", 1, 5.0, "2025-01-15")]
     found = [valid_sales(spark.createDataFrame(r, columns)) for r in (rows, [*rows, sold("c", 3, 6.0)])]
     assert [sorted(r.dollar_sales for r in f.collect()) for f in found] == [[5.0, 6.0]] * 2
+
+
+def test_forecast_beats_the_mean_and_sees_no_later_sales(spark, small, stored):
+    promo = marts_over(spark, small, stored).promo
+    found = analyses.forecast_weekly_units(spark, small, warehouse=stored).toPandas()
+    rows = promo.toPandas().dropna(subset=["unit_sales"]).fillna({"banner": ""}).sort_values("week_index")
+    first = sorted(r[0] for r in promo.select("week_end_date").distinct().collect())[-8]
+    series = ["retail_group", "banner", "upc_no"]
+    naive = rows[rows.week_end_date < first].groupby(series).tail(13).groupby(series).unit_sales.mean().rename("naive").reset_index()
+    both = found.fillna({"banner": ""}).merge(naive, on=series)
+    assert len(both) == len(found) == len(rows[rows.week_end_date >= first].merge(naive, on=series)) > 0
+    errors = [(both[c] - both.unit_sales).abs().sum() for c in ("forecast_units", "naive")]
+    assert found.forecast_units.notna().all() and errors[0] <= 0.9 * errors[1], errors
+    other = promo.withColumn("unit_sales", F.when(F.col("week_end_date") >= F.lit(first), F.col("unit_sales") + 5).otherwise(F.col("unit_sales")))
+    again = forecast_weekly_units(other).toPandas()
+    order = [*series, "week_end_date"]
+    assert (again.sort_values(order).forecast_units.round(6).values == found.sort_values(order).forecast_units.round(6).values).all()
