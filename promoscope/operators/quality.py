@@ -223,8 +223,19 @@ def check_cardinality(a: DataFrame, column: str, b: DataFrame, field: str) -> Da
     """(value, count) pairs found on one side only, tagged by side."""
     ca = a.groupBy(F.col(column).alias(column)).agg(F.count(F.lit(1)).alias("num_rows"))
     cb = b.groupBy(F.col(field).alias(column)).agg(F.count(F.lit(1)).alias("num_rows"))
-    return (ca.subtract(cb).select(F.lit("a_minus_b").alias("which_diff"), "*")
-            .unionByName(cb.subtract(ca).select(F.lit("b_minus_a").alias("which_diff"), "*")))
+    return _on_one_side(ca, cb)
+
+
+def _on_one_side(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows that only ``a`` or only ``b`` has, tagged by side; NULLs compare equal.
+
+    One aggregation over both tables: a join could broadcast a table whose files are
+    small but whose rows fill the driver's memory.
+    """
+    sides = (a.withColumn("_side", F.lit(1)).unionByName(b.withColumn("_side", F.lit(2)))
+             .groupBy(*a.columns).agg(F.min("_side").alias("_first"), F.max("_side").alias("_last")))
+    return sides.filter("_first = _last").select(
+        F.when(F.col("_first") == 1, "a_minus_b").otherwise("b_minus_a").alias("which_diff"), *a.columns)
 
 
 def _differing_buckets(a: DataFrame, b: DataFrame, bucket: Column, least: int) -> list[int]:
@@ -259,8 +270,7 @@ def check_equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] |
     differing = _differing_buckets(pa, pb, bucket, buckets)
     if len(differing) < buckets:
         pa, pb = pa.filter(bucket.isin(differing)), pb.filter(bucket.isin(differing))
-    return (pa.subtract(pb).select(F.lit("a_minus_b").alias("which_diff"), "*")
-            .unionByName(pb.subtract(pa).select(F.lit("b_minus_a").alias("which_diff"), "*")))
+    return _on_one_side(pa, pb)
 
 
 # The quality report ---------------------------------------------------------

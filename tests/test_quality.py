@@ -97,6 +97,14 @@ def test_equality_finds_the_one_changed_row(spark):
     assert q.check_equality(a, twice).isEmpty() and q.check_equality(a.limit(0), a).count() == 5000
 
 
+def test_equality_never_sends_a_table_to_the_driver(spark, capsys):
+    a, b = spark.range(50).selectExpr("id", "id % 7 as v"), spark.range(50).selectExpr("id", "id % 5 as v")
+    q.check_equality(a, b).explain()
+    q.check_cardinality(a, "v", b, "v").explain()
+    plans = capsys.readouterr().out
+    assert "Aggregate" in plans and "Broadcast" not in plans
+
+
 def test_report_counts_failures_and_rejects_unknown_columns(spark):
     df = _df(spark, [("a", 1.0), ("a", -1.0), (None, None)], "k string, d double")
     rules = [q.Rule("t", "not_null", ("k",)), q.Rule("t", "unique", ("k",)),
