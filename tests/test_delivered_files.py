@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from promoscope.plans.delivered import DeliveredMarts
+from promoscope.plans.delivered import DeliveredMarts, ingest_report_files
 from promoscope.sources.block_reports import parse_block_reports
 from promoscope.sources.files import read_lines
 from promoscope.sources.sinks import Warehouse
@@ -78,3 +78,16 @@ def test_unreadable_store_lists_are_skipped_and_named(spark, tmp_path):
     assert sorted(tuple(r) for r in marts.skipped_store_lists.collect()) == [
         ("stores/pfg/damaged.csv", "read error"), ("stores/pfg/other.csv", "not text")]
     assert [r.value for r in store_list_long(marts.store_rows).orderBy("column_name").collect()] == ["Mont\u00e9e", "1"]
+
+
+def test_report_files_are_read_from_disk_only_once(spark, tmp_path, capsys):
+    folder = tmp_path / "exports"
+    for code in ("ccl", "pfg", "sobeys"):
+        (folder / code).mkdir(parents=True)
+    # made-up report whose product name runs over two lines
+    (folder / "ccl" / "CCL_POS_20250108_r01.csv").write_text(
+        "Time:Week Ending 01-08-25,,,,\nGeography,Product,UPC ID,Dollar Sales,Unit Sales\n000123,\"Chips,\nsalted\",000000000013,4.00,1\n")
+    rows = ingest_report_files(spark, str(tmp_path), str(tmp_path))
+    rows.explain()
+    assert "FileScan text" not in capsys.readouterr().out
+    assert [(r.source_file, r["product"]) for r in rows.collect()] == [("exports/ccl/CCL_POS_20250108_r01.csv", "Chips,\nsalted")]
