@@ -130,3 +130,14 @@ def test_an_emptied_table_keeps_its_columns(spark):
     wh.by_week("t").replace(rows.limit(0))
     assert wh.by_week("t").read().columns == ["k", "week_end_date"]
     assert wh.by_week("t").read().count() == 0
+
+
+def test_a_table_built_anew_writes_each_refreshed_week_once(spark, monkeypatch):
+    wh = Warehouse.for_run(spark, "test-once")
+    d1, d2 = dt.date(2024, 1, 3), dt.date(2024, 1, 10)
+    table = wh.by_week("t")
+    table.replace(spark.createDataFrame([("a", d1, 1), ("b", d2, 2)], "k string, week_end_date date, v int"))
+    monkeypatch.setattr(WeeklyTable, "_stage", lambda *_: pytest.fail("written twice"))
+    updates = spark.createDataFrame([("a", d1, 7), ("c", d1, 8)], "k string, week_end_date date, v int")
+    incremental.upsert(table, updates, ("k", "week_end_date"), restartable=False)
+    assert sorted(tuple(r) for r in wh.by_week("t").read().select("k", "v").collect()) == [("a", 7), ("b", 2), ("c", 8)]
