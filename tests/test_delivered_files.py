@@ -91,3 +91,11 @@ def test_report_files_are_read_from_disk_only_once(spark, tmp_path, capsys):
     rows.explain()
     assert "FileScan text" not in capsys.readouterr().out
     assert [(r.source_file, r["product"]) for r in rows.collect()] == [("exports/ccl/CCL_POS_20250108_r01.csv", "Chips,\nsalted")]
+
+
+def test_streamed_sales_are_stored_by_week(spark, tmp_path):
+    landing, warehouse = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "marts"))
+    _deliver(spark, landing, "exports/lcl/lcl_weekly_20250108_r01.csv", ["000000000001"], 1)
+    run_file_streams(spark, landing, warehouse, str(tmp_path / "checkpoints"), tables=["lcl_export"], loaded_at="2026-01-01 00:00:00")
+    assert list((tmp_path / "marts").rglob("sales_batches/**/week_end_date=2025-01-08"))
+    assert [str(r.week_end_date) for r in streamed_sales(warehouse).collect()] == ["2025-01-08"]
