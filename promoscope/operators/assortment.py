@@ -58,19 +58,22 @@ def weighted_distribution(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Share of a banner's active stores that sell a UPC in a week, plain and by store sales.
 
     Sales are shuffled once, by store and week; sums per UPC and totals per
-    store both come from that partitioning.
+    store both come from that partitioning and one sort.  A task holds its rows
+    hashed and sorted at once, so small partitions aren't merged into large ones.
     """
+    partitions = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     banners = stores.select("unique_store_id", "banner").distinct()
-    store_week = Window.partitionBy("unique_store_id", "week_end_date")
+    store_week = Window.partitionBy("unique_store_id", "week_end_date").orderBy("upc_no")
+    whole = store_week.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     selling = (sales.filter(F.col("week_end_date").isNotNull() & F.col("unique_store_id").isNotNull())
                .select("retail_group", "unique_store_id", "upc_no", "week_end_date", _dollars().alias("d"), "unit_sales")
-               .repartition("unique_store_id", "week_end_date")
+               .repartition(partitions, "unique_store_id", "week_end_date")
                .groupBy("retail_group", "unique_store_id", "upc_no", "week_end_date")
                .agg(F.sum("d").alias("d"), F.sum("unit_sales").alias("u"))
-               .withColumn("store_total", F.sum("d").over(store_week))
+               .withColumn("store_total", F.sum("d").over(whole))
                .filter("u > 0")
                # the first UPC of a store and week stands for the store among the active ones
-               .withColumn("first", F.row_number().over(store_week.orderBy("upc_no")) == 1))
+               .withColumn("first", F.row_number().over(store_week) == 1))
     counted = selling.join(banners, "unique_store_id").groupBy("retail_group", "banner", "upc_no", "week_end_date").agg(
         F.count("*").alias("stores_selling"), F.sum("store_total").alias("selling_total"),
         F.count_if("first").alias("active"), F.sum(F.when(F.col("first"), F.col("store_total"))).alias("active_total"))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 from table_checks import assert_same_rows, data_root, duck
 
+from promoscope.operators import assortment
 from promoscope.operators.promo_effects import forecast_weekly_units
 from promoscope.operators.restatements import valid_sales
 from promoscope.plans import analyses, jobs, pipeline
@@ -105,3 +107,14 @@ def test_forecast_beats_the_mean_and_sees_no_later_sales(spark, small, stored):
     again = forecast_weekly_units(other).toPandas()
     order = [*series, "week_end_date"]
     assert (again.sort_values(order).forecast_units.round(6).values == found.sort_values(order).forecast_units.round(6).values).all()
+
+
+def test_distribution_sorts_store_weeks_once_in_partitions_that_stay_small(spark, capsys):
+    sales = spark.createDataFrame([("G", "G|1", "12", dt.date(2025, 1, 8), 2.0, 1)],
+                                  "retail_group string, unique_store_id string, upc_no string, week_end_date date, dollar_sales double, unit_sales long")
+    found = assortment.weighted_distribution(sales, spark.createDataFrame([("G|1", "B")], "unique_store_id string, banner string"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Sort \[unique_store_id#\d+ ASC NULLS FIRST, week_end_date", plan)) == 1
+    assert "REPARTITION_BY_NUM" in plan     # adaptive execution doesn't merge these
+    assert [(r.stores_selling, r.distribution, r.weighted_distribution) for r in found.collect()] == [(1, 1.0, 1.0)]
