@@ -39,7 +39,7 @@ def run_all_marts(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
         store_rows=raw.read(ingest.STORE_ROWS), retail_weeks=wh.read("retail_weeks"))
 
     # Marts.
-    typed = wh.stage(marts.typed_sales, "_typed_sales")
+    typed = wh.stage(conform.storable(marts.typed_sales), "_typed_sales")
     wh.replace(conform.quarantine_from_typed(typed), "sales_quarantine")
     wh.publish(conform.sales_from_typed(typed), "sales", ["week_end_date"])
     wh.replace(marts.stores_unstaged.select(*conform.STORES_COLUMNS), "stores")

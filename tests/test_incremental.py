@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from promoscope.operators import incremental
+from promoscope.operators import conform, incremental
 from promoscope.operators import promo as promo_ops
 from promoscope.plans.marts import RetailMarts
 from promoscope.sources.sinks import Warehouse
@@ -141,3 +141,24 @@ def test_a_table_built_anew_writes_each_refreshed_week_once(spark, monkeypatch):
     updates = spark.createDataFrame([("a", d1, 7), ("c", d1, 8)], "k string, week_end_date date, v int")
     incremental.upsert(table, updates, ("k", "week_end_date"), restartable=False)
     assert sorted(tuple(r) for r in wh.by_week("t").read().select("k", "v").collect()) == [("a", 7), ("b", 2), ("c", 8)]
+
+
+def test_a_new_table_is_written_once(spark, monkeypatch):
+    wh = Warehouse.for_run(spark, "test-new")
+    monkeypatch.setattr(WeeklyTable, "_stage", lambda *_: pytest.fail("written twice"))
+    wh.by_week("t").replace(spark.createDataFrame([("a", dt.date(2024, 1, 3))], "k string, week_end_date date"))
+    assert [r.k for r in wh.by_week("t").read().collect()] == ["a"]
+
+
+def test_stored_typed_rows_keep_raw_text_only_where_a_value_failed(spark):
+    # made-up sales, the second with units that aren't a number
+    raw = spark.createDataFrame([("Metro", "metro", "m.csv", "1", "Cola", "12", "1.50", "2", "1/8/2025", "key-1"),
+                                 ("Metro", "metro", "m.csv", "1", "Cola", "12", "1.50", "two", "1/8/2025", "key-2")],
+                                "retail_group string, code string, source_file string, store_id string, product string, upc string, "
+                                "dollar_text string, unit_text string, week_text string, unique_id string")
+    typed = conform.type_sales(raw.selectExpr("*", "cast(null as date) week_date", "1L line_no"))
+    stored = conform.storable(typed)
+    assert [(r.unit_text, r.unique_id, r.reject_reason) for r in stored.orderBy("source_file", "unit_text").collect()] == [
+        (None, None, None), ("two", "key-2", "unit_sales")]
+    for part in (conform.sales_from_typed, conform.quarantine_from_typed):
+        assert part(stored).collect() == part(typed).collect()
