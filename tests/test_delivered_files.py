@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
 
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from promoscope.sources.files import read_lines
 from promoscope.sources.sinks import Warehouse
 from promoscope.sources.store_lists import parse_store_lists, store_list_long
 from promoscope.sources.tables import TABLE_SCHEMAS
+from promoscope.streaming import file_ingest
 from promoscope.streaming.file_ingest import run_file_streams, streamed_sales
 
 
@@ -99,3 +101,14 @@ def test_streamed_sales_are_stored_by_week(spark, tmp_path):
     run_file_streams(spark, landing, warehouse, str(tmp_path / "checkpoints"), tables=["lcl_export"], loaded_at="2026-01-01 00:00:00")
     assert list((tmp_path / "marts").rglob("sales_batches/**/week_end_date=2025-01-08"))
     assert [str(r.week_end_date) for r in streamed_sales(warehouse).collect()] == ["2025-01-08"]
+
+
+def test_streams_of_several_tables_run_side_by_side(spark, tmp_path, monkeypatch):
+    landing, both = str(tmp_path / "landing"), threading.Barrier(2, timeout=60)
+    _deliver(spark, landing, "exports/lcl/lcl_weekly_20250108_r01.csv", ["000000000001"], 1)
+    # made-up export row of another retailer
+    spark.createDataFrame([("exports/metro/metro_weekly_20250108_r01.csv",)], "source_file string").write.parquet(f"{landing}/metro_export")
+    met = []
+    monkeypatch.setattr(file_ingest, "ingest_batch", lambda batch, batch_id, table, *_: (both.wait(), met.append(table)))
+    run_file_streams(spark, landing, Warehouse(spark, str(tmp_path / "marts")), str(tmp_path / "checkpoints"), tables=["lcl_export", "metro_export"])
+    assert sorted(met) == ["lcl_export", "metro_export"]
